@@ -62,12 +62,13 @@ def standardize(x: Column, mean: float | None, sd: float | None) -> Column:
     return (x.cast("double") - F.lit(float(mean))) / F.lit(float(sd))
 
 
-def _bracket_pred(v: Column, lo, hi) -> Column:
+def _bracket_pred(v: Column, b: dict) -> Column:
+    """Rows inside a bracket ``b`` with bounds ``lo``/``hi`` (None = unbounded) and open flags."""
     pred = F.lit(True)
-    if lo is not None:
-        pred = pred & (v >= F.lit(lo))
-    if hi is not None:
-        pred = pred & (v <= F.lit(hi))
+    if b["lo"] is not None:
+        pred = pred & ((v > F.lit(b["lo"])) if b["lo_open"] else (v >= F.lit(b["lo"])))
+    if b["hi"] is not None:
+        pred = pred & ((v < F.lit(b["hi"])) if b["hi_open"] else (v <= F.lit(b["hi"])))
     return pred
 
 
@@ -75,8 +76,12 @@ def order_statistics(df: DataFrame, column: str | Column, ranks, *, collect_limi
                      accuracy: int = SKETCH_ACCURACY) -> dict[int, float | None]:
     """Exact values at 1-based ``ranks`` among the non-NULL values of ``column`` in ascending order.
 
-    Each pass is one distributed aggregation. Ties are handled by counts, so a value that
-    fills most of the column (zero revenue, say) costs nothing extra.
+    Each rank keeps a value bracket and the exact count of values below it. A pass of
+    approximate quantiles inside the brackets proposes two cut values around the rank; a
+    counting pass then splits the bracket into below, equal to the lower cut, between, and
+    equal to the upper cut, so a value repeated millions of times is resolved by its count
+    and never keeps a bracket wide. Brackets shrink by about ``4 / accuracy`` per round;
+    once one holds few distinct values its (value, count) pairs are brought back.
     """
     v = F.col(column) if isinstance(column, str) else column
     x = df.select(v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
@@ -89,19 +94,16 @@ def order_statistics(df: DataFrame, column: str | Column, ranks, *, collect_limi
         if r < 1 or r > n:
             out[r] = None
         else:
-            state[r] = {"lo": None, "hi": None, "below": 0, "cnt": n, "nd": d}
+            state[r] = {"lo": None, "hi": None, "lo_open": False, "hi_open": False, "below": 0, "cnt": n, "nd": d}
     eps = 1.0 / accuracy
     for _ in range(64):
-        if not state:
-            break
-        # Finish ranks whose bracket holds few distinct values: bring back (value, count) pairs.
-        for r in [r for r, s in state.items() if s["nd"] * 2 <= collect_limit or s["cnt"] <= collect_limit]:
-            s = state.pop(r)
-            pairs = (x.where(_bracket_pred(xv, s["lo"], s["hi"])).groupBy("_v").count()
+        for r in [r for r, b in state.items() if b["nd"] * 2 <= collect_limit or b["cnt"] <= collect_limit]:
+            b = state.pop(r)
+            pairs = (x.where(_bracket_pred(xv, b)).groupBy("_v").count()
                      .orderBy("_v").limit(collect_limit + 1).collect())
             if len(pairs) > collect_limit:
                 raise RuntimeError("too many distinct values in the final selection range")
-            t, seen = r - s["below"], 0
+            t, seen = r - b["below"], 0
             for p in pairs:
                 seen += p["count"]
                 if seen >= t:
@@ -109,36 +111,46 @@ def order_statistics(df: DataFrame, column: str | Column, ranks, *, collect_limi
                     break
         if not state:
             break
-        # Narrow each bracket with a sketch, then count exactly below and inside the new one.
-        probes, order = [], []
-        for r, s in state.items():
-            t, cnt = r - s["below"], s["cnt"]
+        probes = []
+        for r, b in state.items():
+            t, cnt = r - b["below"], b["cnt"]
             qlo = max(0.0, (t - 2.0 * eps * cnt - 1) / cnt)
             qhi = min(1.0, (t + 2.0 * eps * cnt + 1) / cnt)
-            probes.append(F.percentile_approx(F.when(_bracket_pred(xv, s["lo"], s["hi"]), xv),
-                                              [qlo, qhi], accuracy).alias(f"q{r}"))
-            order.append(r)
+            probes.append(F.percentile_approx(F.when(_bracket_pred(xv, b), xv), [qlo, qhi], accuracy).alias(f"q{r}"))
         qrow = x.agg(*probes).first()
         counts = []
-        for r in order:
-            s = state[r]
+        for r, b in state.items():
             lo2, hi2 = qrow[f"q{r}"]
-            s["lo_new"], s["hi_new"] = lo2, hi2
-            inside = _bracket_pred(xv, lo2, hi2)
+            b["cut"] = (lo2, hi2)
+            inb = _bracket_pred(xv, b)
             counts += [
-                F.count_if(_bracket_pred(xv, s["lo"], s["hi"]) & (xv < F.lit(lo2))).alias(f"b{r}"),
-                F.count_if(inside).alias(f"c{r}"),
-                F.approx_count_distinct(F.when(inside, xv)).alias(f"d{r}"),
+                F.count_if(inb & (xv < F.lit(lo2))).alias(f"lt{r}"),
+                F.count_if(inb & (xv == F.lit(lo2))).alias(f"eqlo{r}"),
+                F.count_if(inb & (xv > F.lit(lo2)) & (xv < F.lit(hi2))).alias(f"mid{r}"),
+                F.count_if(inb & (xv == F.lit(hi2)) & F.lit(hi2 != lo2)).alias(f"eqhi{r}"),
+                F.approx_count_distinct(F.when(inb & (xv > F.lit(lo2)) & (xv < F.lit(hi2)), xv)).alias(f"dmid{r}"),
+                F.approx_count_distinct(F.when(inb & (xv < F.lit(lo2)), xv)).alias(f"dlt{r}"),
             ]
         crow = x.agg(*counts).first()
-        for r in order:
-            s = state[r]
-            s["below"] += crow[f"b{r}"]
-            s["lo"], s["hi"] = s.pop("lo_new"), s.pop("hi_new")
-            s["cnt"], s["nd"] = crow[f"c{r}"], crow[f"d{r}"]
-            if s["lo"] == s["hi"]:
-                out[r] = s["lo"]
+        for r in list(state):
+            b = state[r]
+            lo2, hi2 = b.pop("cut")
+            t = r - b["below"]
+            lt, eqlo, mid, eqhi = crow[f"lt{r}"], crow[f"eqlo{r}"], crow[f"mid{r}"], crow[f"eqhi{r}"]
+            if t <= lt:
+                b.update(hi=lo2, hi_open=True, cnt=lt, nd=crow[f"dlt{r}"])
+            elif t <= lt + eqlo:
+                out[r] = lo2
+                state.pop(r)
+            elif t <= lt + eqlo + mid:
+                b.update(lo=lo2, lo_open=True, hi=hi2, hi_open=True, below=b["below"] + lt + eqlo, cnt=mid,
+                         nd=crow[f"dmid{r}"])
+            elif t <= lt + eqlo + mid + eqhi:
+                out[r] = hi2
                 state.pop(r)
+            else:
+                b.update(lo=hi2, lo_open=True, below=b["below"] + lt + eqlo + mid + eqhi,
+                         cnt=b["cnt"] - (lt + eqlo + mid + eqhi), nd=b["nd"])
     if state:
         raise RuntimeError("order statistic selection did not converge")
     return out

@@ -73,10 +73,13 @@ def _unquote_numbers(text):
     return F.regexp_replace(text, r'":"(-?[0-9]+)"', '":$1')
 
 
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
 def _json_valid(text, is_array: bool):
-    if is_array:
-        return F.json_array_length(text).isNotNull()
-    return F.json_object_keys(text).isNotNull()
+    """Strict JSON of the expected kind: an object, or an array; single quotes are not JSON."""
+    kind = "array<string>" if is_array else "map<string,string>"
+    return F.from_json(text, kind, STRICT_JSON).isNotNull()
 
 
 def export_parse_audit(exports: DataFrame) -> DataFrame:
@@ -87,8 +90,8 @@ def export_parse_audit(exports: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(arr).alias("is_array"))
         for c, arr in cols
     ])))
-    valid = F.when(F.col("is_array"), F.json_array_length("value").isNotNull()).otherwise(
-        F.json_object_keys("value").isNotNull())
+    valid = F.when(F.col("is_array"), _json_valid(F.col("value"), True)).otherwise(
+        _json_valid(F.col("value"), False))
     return (stacked.groupBy("date", "column_name")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("value").isNull()).alias("null_values"),
