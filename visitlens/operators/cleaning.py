@@ -244,13 +244,17 @@ def standard_scale(df: DataFrame, cols) -> DataFrame:
                        else F.col(c) for c in df.columns])
 
 
-def dense_codes(values: DataFrame, col: str) -> DataFrame:
+def dense_codes(values: DataFrame, col: str, keep_null: bool = False) -> DataFrame:
     """Zero-based code of each distinct non-NULL value in ascending order, as ``(col, code)``.
 
     The distinct values are range-sorted across the cluster and numbered with per-partition
-    offsets, so no single task or the driver holds all values.
+    offsets, so no single task or the driver holds all values. With ``keep_null`` a NULL
+    value, if present, takes the last code.
     """
-    distinct = values.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
+    distinct = values.select(col).distinct()
+    if not keep_null:
+        distinct = distinct.where(F.col(col).isNotNull())
+    distinct = distinct.orderBy(F.col(col).asc_nulls_last())
     spark = values.sparkSession
     indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1]))
     schema = T.StructType([distinct.schema[col], T.StructField("code", T.LongType(), False)])

@@ -318,27 +318,30 @@ def _quantile_bins(x, edges: list, labels) -> F.Column:
     return expr.otherwise(F.lit(labels[-1]))
 
 
-def quantile_segments(s: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Label session rows by quantile bins of their visitor's hit revenue and hit count.
+def quantile_segment_columns(rows: DataFrame, rev: str = "rev", hits: str = "nhits") -> list:
+    """Segment label columns for ``rows`` from quantile edges fitted over those rows.
 
-    Edges are linearly interpolated quantiles over all rows (no hits counts as 0); a value
-    takes the first bin whose upper edge is at or above it, so ties never split.
+    Edges are linearly interpolated quantiles; a value takes the first bin whose upper
+    edge is at or above it, so ties never split.
     """
+    rev_edges = stats.quantiles_linear(rows, rev, [i / 4 for i in range(5)])
+    hit_edges = stats.quantiles_linear(rows, hits, [0.0, 1 / 3, 2 / 3, 1.0])
+    if rev_edges[0] is None:
+        return [F.lit(None).cast("string").alias("user_value_segment"),
+                F.lit(None).cast("string").alias("engagement_segment")]
+    return [_quantile_bins(F.col(rev), rev_edges, REVENUE_SEGMENTS).alias("user_value_segment"),
+            _quantile_bins(F.col(hits), hit_edges, ENGAGEMENT_SEGMENTS).alias("engagement_segment")]
+
+
+def quantile_segments(s: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Label session rows by quantile bins of their visitor's hit revenue and hit count
+    (no hits counts as 0)."""
     rows = with_visitor_hits(s.select("fullVisitorId", "visitId"), visitors, ("total_revenue", "total_hits")).select(
         "fullVisitorId", "visitId",
         F.coalesce(F.col("total_revenue"), F.lit(0)).alias("rev"),
         F.coalesce(F.col("total_hits"), F.lit(0)).alias("nhits"),
     )
-    rev_edges = stats.quantiles_linear(rows, "rev", [i / 4 for i in range(5)])
-    hit_edges = stats.quantiles_linear(rows, "nhits", [0.0, 1 / 3, 2 / 3, 1.0])
-    if rev_edges[0] is None:
-        return rows.select("fullVisitorId", "visitId", F.lit(None).cast("string").alias("user_value_segment"),
-                           F.lit(None).cast("string").alias("engagement_segment"))
-    return rows.select(
-        "fullVisitorId", "visitId",
-        _quantile_bins(F.col("rev"), rev_edges, REVENUE_SEGMENTS).alias("user_value_segment"),
-        _quantile_bins(F.col("nhits"), hit_edges, ENGAGEMENT_SEGMENTS).alias("engagement_segment"),
-    )
+    return rows.select("fullVisitorId", "visitId", *quantile_segment_columns(rows))
 
 
 def log_revenue_column(rev_millionths=None):

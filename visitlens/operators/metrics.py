@@ -160,11 +160,17 @@ def collect_centroids(centroids: DataFrame, key: str, features: list[str]) -> li
     return [(r[key], tuple(float(r[f]) for f in features)) for r in rows]
 
 
-def assign_nearest(points: DataFrame, features: list[str], centroids: list[tuple]) -> DataFrame:
+def assign_nearest(points: DataFrame, features, centroids: list[tuple]) -> DataFrame:
     """Add ``cluster`` (1-based position in ``centroids``, ties to the first), ``a`` (distance
-    to it) and ``b`` (distance to the nearest other centroid) with built-in array functions."""
-    cents = F.array(*[F.array(*[F.lit(v) for v in vec]) for _, vec in centroids])
-    x = F.array(*[F.col(f).cast("double") for f in features])
+    to it) and ``b`` (distance to the nearest other centroid) with built-in array functions.
+
+    ``features`` is a list of numeric columns or one array column.
+    """
+    cents = F.array(*[F.array(*[F.lit(float(v)) for v in vec]) for _, vec in centroids])
+    if isinstance(features, (list, tuple)):
+        x = F.array(*[F.col(f).cast("double") for f in features])
+    else:
+        x = features
 
     def dist(c):
         return F.sqrt(F.aggregate(F.zip_with(x, c, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda acc, z: acc + z))
