@@ -161,8 +161,8 @@ def collect_centroids(centroids: DataFrame, key: str, features: list[str]) -> li
 
 
 def assign_nearest(points: DataFrame, features, centroids: list[tuple]) -> DataFrame:
-    """Add ``cluster`` (1-based position in ``centroids``, ties to the first), ``a`` (distance
-    to it) and ``b`` (distance to the nearest other centroid) with built-in array functions.
+    """Add ``_cluster`` (1-based position in ``centroids``, ties to the first), ``_a`` (distance
+    to it) and ``_b`` (distance to the nearest other centroid) with built-in array functions.
 
     ``features`` is a list of numeric columns or one array column.
     """
@@ -178,7 +178,8 @@ def assign_nearest(points: DataFrame, features, centroids: list[tuple]) -> DataF
     with_d = points.withColumn("_d", F.transform(cents, dist))
     a = F.array_min("_d")
     b = F.element_at(F.array_sort("_d"), 2) if len(centroids) > 1 else F.lit(None).cast("double")
-    return with_d.select("*", F.array_position("_d", a).cast("int").alias("cluster"), a.alias("a"), b.alias("b")).drop("_d")
+    return with_d.select("*", F.array_position("_d", a).cast("int").alias("_cluster"), a.alias("_a"),
+                         b.alias("_b")).drop("_d")
 
 
 def centroid_silhouette(points: DataFrame, features: list[str], centroids: list[tuple]) -> DataFrame:
@@ -187,7 +188,7 @@ def centroid_silhouette(points: DataFrame, features: list[str], centroids: list[
     if not centroids:
         return spark.createDataFrame([(None, 0, 0)], "silhouette double, points bigint, clusters bigint")
     assigned = assign_nearest(points, features, centroids)
-    s = F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b"))
+    s = F.try_divide(F.col("_b") - F.col("_a"), F.greatest("_a", "_b"))
     row = assigned.agg(F.avg(s).alias("sil"), F.count(F.lit(1)).alias("n")).first()
     sil = row["sil"] if len(centroids) >= 2 else None
     return spark.createDataFrame([(sil, row["n"], len(centroids))], "silhouette double, points bigint, clusters bigint")
@@ -200,8 +201,8 @@ def clustering_metrics(points: DataFrame, features: list[str], centroids: list[t
     if not centroids:
         return spark.createDataFrame([(None, None)], schema)
     assigned = assign_nearest(points, features, centroids)
-    per = {r["cluster"]: r["s"] for r in assigned.groupBy("cluster").agg(F.avg("a").alias("s")).collect()}
-    msd = assigned.agg(F.avg(F.col("a") * F.col("a"))).first()[0]
+    per = {r["_cluster"]: r["s"] for r in assigned.groupBy("_cluster").agg(F.avg("_a").alias("s")).collect()}
+    msd = assigned.agg(F.avg(F.col("_a") * F.col("_a"))).first()[0]
     used = sorted(per)
     db = None
     if len(used) >= 2:
