@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.ml.models import SEED, cast_numeric, feature_stages, slot_features
+from visitlens.ml.models import SEED, cast_numeric, feature_stages
 from visitlens.session import materialize
 
 
@@ -89,5 +89,3 @@ def slot_names(prepared: DataFrame) -> list[str]:
             names[a["idx"]] = a["name"].replace("__oh_", "=").replace("__imp", "")
     return names
 
-
-__all__ = ["Segmentation", "kmeans_on_prepared", "slot_names", "slot_features"]

@@ -149,33 +149,38 @@ HIT_COLUMNS = (
 )
 
 
-def extract_hits(s: DataFrame) -> DataFrame:
+def extract_hits(s: DataFrame, columns=HIT_COLUMNS) -> DataFrame:
     """One row per hit with the session's ids and date and 17 flattened hit fields.
 
-    Numbers are coerced leniently, and a NULL entrance or exit flag is false.
+    Numbers are coerced leniently, and a NULL entrance or exit flag is false. ``columns``
+    picks a subset, so a caller reading a narrow schema only needs the fields it asks for.
     """
-    h = s.select(session_key().alias("session_id"), "fullVisitorId", "visitId",
-                 yyyymmdd_to_date("date").alias("date"), F.explode("hits").alias("h"))
-
-    def num(c, name):
-        return F.col(f"h.{c}").try_cast("bigint").alias(name)
-
-    return h.select(
-        "session_id", "fullVisitorId", "visitId", "date",
-        num("hitNumber", "hitNumber"), num("time", "time"), num("hour", "hour"), num("minute", "minute"),
-        F.coalesce(F.col("h.isEntrance"), F.lit(False)).alias("isEntrance"),
-        F.coalesce(F.col("h.isExit"), F.lit(False)).alias("isExit"),
-        F.col("h.page.pagePath").alias("page_pagePath"), F.col("h.page.pageTitle").alias("page_pageTitle"),
-        F.col("h.eventInfo.eventCategory").alias("eventInfo_eventCategory"),
-        F.col("h.eventInfo.eventAction").alias("eventInfo_eventAction"),
-        F.col("h.eventInfo.eventLabel").alias("eventInfo_eventLabel"),
-        F.col("h.transaction.transactionId").alias("transaction_transactionId"),
-        num("transaction.transactionRevenue", "transaction_transactionRevenue"),
-        F.col("h.item.productName").alias("item_productName"),
-        F.col("h.item.productCategory").alias("item_productCategory"),
-        F.col("h.item.productSKU").alias("item_productSKU"),
-        num("item.itemRevenue", "item_itemRevenue"),
-    )
+    def num(c):
+        return F.col(f"h.{c}").try_cast("bigint")
+
+    exprs = {
+        "session_id": lambda: session_key(), "fullVisitorId": lambda: F.col("fullVisitorId"),
+        "visitId": lambda: F.col("visitId"), "date": lambda: yyyymmdd_to_date("date"),
+        "hitNumber": lambda: num("hitNumber"), "time": lambda: num("time"), "hour": lambda: num("hour"),
+        "minute": lambda: num("minute"),
+        "isEntrance": lambda: F.coalesce(F.col("h.isEntrance"), F.lit(False)),
+        "isExit": lambda: F.coalesce(F.col("h.isExit"), F.lit(False)),
+        "page_pagePath": lambda: F.col("h.page.pagePath"), "page_pageTitle": lambda: F.col("h.page.pageTitle"),
+        "eventInfo_eventCategory": lambda: F.col("h.eventInfo.eventCategory"),
+        "eventInfo_eventAction": lambda: F.col("h.eventInfo.eventAction"),
+        "eventInfo_eventLabel": lambda: F.col("h.eventInfo.eventLabel"),
+        "transaction_transactionId": lambda: F.col("h.transaction.transactionId"),
+        "transaction_transactionRevenue": lambda: num("transaction.transactionRevenue"),
+        "item_productName": lambda: F.col("h.item.productName"),
+        "item_productCategory": lambda: F.col("h.item.productCategory"),
+        "item_productSKU": lambda: F.col("h.item.productSKU"),
+        "item_itemRevenue": lambda: num("item.itemRevenue"),
+    }
+    session_cols = {"session_id": ["fullVisitorId", "visitId"], "fullVisitorId": ["fullVisitorId"],
+                    "visitId": ["visitId"], "date": ["date"]}
+    keep = sorted({c for name in columns for c in session_cols.get(name, [])})
+    h = s.select(*keep, F.explode("hits").alias("h"))
+    return h.select(*[exprs[c]().alias(c) for c in columns])
 
 
 # --- coercion, narrowing ----------------------------------------------------------------

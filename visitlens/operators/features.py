@@ -8,8 +8,6 @@ visitor from skewing the shuffle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -336,11 +334,15 @@ def quantile_segment_columns(rows: DataFrame, rev: str = "rev", hits: str = "nhi
 def quantile_segments(s: DataFrame, visitors: DataFrame) -> DataFrame:
     """Label session rows by quantile bins of their visitor's hit revenue and hit count
     (no hits counts as 0)."""
-    rows = with_visitor_hits(s.select("fullVisitorId", "visitId"), visitors, ("total_revenue", "total_hits")).select(
+    from visitlens.session import materialize
+
+    # The joined rows feed several counting passes of the quantile selection, so keep them.
+    rows = materialize(with_visitor_hits(s.select("fullVisitorId", "visitId"), visitors,
+                                         ("total_revenue", "total_hits")).select(
         "fullVisitorId", "visitId",
         F.coalesce(F.col("total_revenue"), F.lit(0)).alias("rev"),
         F.coalesce(F.col("total_hits"), F.lit(0)).alias("nhits"),
-    )
+    ))
     return rows.select("fullVisitorId", "visitId", *quantile_segment_columns(rows))
 
 
@@ -365,26 +367,12 @@ def daily_revenue(s: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 def correlated_pairs(df: DataFrame, features: list[str], threshold: float = 0.9) -> DataFrame:
     """Feature pairs whose absolute Pearson correlation exceeds ``threshold``.
 
-    All pairwise correlations come from one aggregation; each uses the rows where both
-    columns are non-NULL, and a pair with a constant column or fewer than two rows has no
-    correlation.
+    Each pair uses the rows where both columns are non-NULL; a pair with a constant column
+    or fewer than two rows has no correlation. All pairs come from one pass of per-batch
+    moment matrices (``visitlens.functions.moments``).
     """
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
-    if not pairs:
-        return df.sparkSession.createDataFrame([], "feature_1 string, feature_2 string, correlation double")
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [F.covar_pop(x, y).alias(f"c{i}"), F.var_pop(F.when(both, x)).alias(f"vx{i}"),
-                 F.var_pop(F.when(both, y)).alias(f"vy{i}")]
-    row = df.agg(*aggs).first()
-    found = []
-    for i, (a, b) in enumerate(pairs):
-        c, vx, vy = row[f"c{i}"], row[f"vx{i}"], row[f"vy{i}"]
-        if c is None or not vx or not vy:
-            continue
-        r = c / math.sqrt(vx * vy)
-        if not math.isnan(r) and abs(r) > threshold:
-            found.append((a, b, float(r)))
+    from visitlens.functions.moments import pairwise_correlations
+
+    found = [(a, b, float(r)) for a, b, r in pairwise_correlations(df, list(features))
+             if r is not None and abs(r) > threshold]
     return df.sparkSession.createDataFrame(found, "feature_1 string, feature_2 string, correlation double")

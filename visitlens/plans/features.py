@@ -28,7 +28,10 @@ ACTIVITY_FIELDS = ["fullVisitorId", "totals.transactions", "totals.timeOnSite",
                    "device.deviceCategory", "geoNetwork.country", "trafficSource.medium"]
 HIT_FIELDS = ["fullVisitorId", "visitId", "hits.hitNumber", "hits.time", "hits.hour", "hits.minute",
               "hits.isEntrance", "hits.isExit", "hits.page", "hits.eventInfo", "hits.transaction", "hits.item"]
-VISITOR_HIT_FIELDS = HIT_FIELDS
+VISITOR_HIT_FIELDS = ["fullVisitorId", "hits.time", "hits.isEntrance", "hits.isExit", "hits.eventInfo.eventCategory",
+                      "hits.transaction", "hits.item.productName"]
+VISITOR_HIT_COLUMNS = ("fullVisitorId", "time", "isEntrance", "isExit", "eventInfo_eventCategory",
+                       "transaction_transactionId", "transaction_transactionRevenue", "item_productName")
 FLAG_FIELDS = ["fullVisitorId", "visitId", "totals.timeOnSite", "totals.pageviews", "totals.bounces",
                "device.deviceCategory", "trafficSource.medium", "geoNetwork.country"]
 RATIO_FIELDS = ["fullVisitorId", "visitId", "totals.visits", "totals.pageviews", "totals.transactions",
@@ -338,7 +341,8 @@ FROM h
 
 
 def visitor_hit_features_of(spark, data_dir, start=None, end=None) -> DataFrame:
-    return FT.visitor_hit_features(C.extract_hits(sessions(spark, data_dir, VISITOR_HIT_FIELDS, start, end)))
+    hits = C.extract_hits(sessions(spark, data_dir, VISITOR_HIT_FIELDS, start, end), VISITOR_HIT_COLUMNS)
+    return FT.visitor_hit_features(hits)
 
 
 def visitor_hit_features(spark: SparkSession, data_dir: str, start: str | None = None,

@@ -92,11 +92,11 @@ class DailyKpiSink:
             earlier = seen.where((F.col("batch") < F.lit(batch_id)) & F.col("date").isin(dates))
             new = batch.join(earlier.select("date", "row_hash"), ["date", "row_hash"], "left_anti")
         (new.select("row_hash", "fullVisitorId", "visitId", "pageviews", "transactions", "revenue_m", "date")
-         .write.mode("overwrite").partitionBy("date")
+         .hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
          .parquet(os.path.join(self.seen, f"batch={batch_id}")))
         kept = self._read(spark, self.seen, SEEN_SCHEMA)
         touched = kept.where((F.col("batch") <= F.lit(batch_id)) & F.col("date").isin(dates))
-        (daily_totals(touched).select(*KPI_SCHEMA.fieldNames())
+        (daily_totals(touched).select(*KPI_SCHEMA.fieldNames()).hint("rebalance", "date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
          .parquet(self.kpis))
 
