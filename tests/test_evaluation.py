@@ -93,3 +93,21 @@ def test_order_statistics_exact_on_heavy_ties(spark):
     got = stats.order_statistics(df, "x", ranks, collect_limit=100, accuracy=50)
     assert got == {r: srt[r - 1] for r in ranks}
     assert stats.median(df, "x") == float(np.median(srt))
+
+
+def test_order_statistics_many_columns_share_passes(spark):
+    from visitlens.functions import stats
+
+    rng = np.random.default_rng(9)
+    a = [0.0] * 3000 + [float(v) for v in rng.integers(1, 500, 1500)]
+    b = [float(v) for v in rng.normal(size=4500)]
+    rows = [(x, y if i % 11 else None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    sa = sorted(a)
+    sb = sorted(y for _, y in rows if y is not None)
+    got = stats.order_statistics_many(df, {"a": [1, 3000, 3001, 4500], "b": [1, 7, len(sb)]},
+                                      collect_limit=60, accuracy=40)
+    assert got["a"] == {r: sa[r - 1] for r in [1, 3000, 3001, 4500]}
+    assert got["b"] == {r: sb[r - 1] for r in [1, 7, len(sb)]}
+    med = stats.medians(df, ["a", "b"])
+    assert med["a"] == float(np.median(sa)) and med["b"] == pytest.approx(float(np.median(sb)), abs=0)

@@ -72,82 +72,108 @@ def _bracket_pred(v: Column, b: dict) -> Column:
     return pred
 
 
-def order_statistics(df: DataFrame, column: str | Column, ranks, *, collect_limit: int = COLLECT_LIMIT,
-                     accuracy: int = SKETCH_ACCURACY) -> dict[int, float | None]:
-    """Exact values at 1-based ``ranks`` among the non-NULL values of ``column`` in ascending order.
+def order_statistics_many(df: DataFrame, wanted: dict, *, collect_limit: int = COLLECT_LIMIT,
+                          accuracy: int = SKETCH_ACCURACY) -> dict[str, dict[int, float | None]]:
+    """Exact values at 1-based ranks of several columns at once: ``{column: ranks}`` in,
+    ``{column: {rank: value}}`` out, ranks counted over each column's non-NULL values.
 
     Each rank keeps a value bracket and the exact count of values below it. A pass of
     approximate quantiles inside the brackets proposes two cut values around the rank; a
     counting pass then splits the bracket into below, equal to the lower cut, between, and
     equal to the upper cut, so a value repeated millions of times is resolved by its count
     and never keeps a bracket wide. Brackets shrink by about ``4 / accuracy`` per round;
-    once one holds few distinct values its (value, count) pairs are brought back.
+    once one holds few distinct values its (value, count) pairs are brought back. Every
+    pass serves all columns and ranks together.
     """
-    v = F.col(column) if isinstance(column, str) else column
-    x = df.select(v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    xv = F.col("_v")
-    head = x.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(xv).alias("d")).first()
-    n, d = head["n"], head["d"]
-    out: dict[int, float | None] = {}
+    cols = list(wanted)
+    x = df.select(*[(F.col(c) if isinstance(c, str) else c).cast("double").alias(f"v{i}")
+                    for i, c in enumerate(cols)])
+
+    def val(i):
+        return F.col(f"v{i}")
+
+    def valid(i):
+        return val(i).isNotNull() & ~F.isnan(val(i))
+
+    head = x.agg(*[F.count_if(valid(i)).alias(f"n{i}") for i in range(len(cols))],
+                 *[F.approx_count_distinct(F.when(valid(i), val(i))).alias(f"d{i}") for i in range(len(cols))]).first()
+    out: dict[str, dict[int, float | None]] = {c: {} for c in cols}
     state = {}
-    for r in sorted({int(r) for r in ranks}):
-        if r < 1 or r > n:
-            out[r] = None
-        else:
-            state[r] = {"lo": None, "hi": None, "lo_open": False, "hi_open": False, "below": 0, "cnt": n, "nd": d}
+    for i, c in enumerate(cols):
+        n, d = head[f"n{i}"], head[f"d{i}"]
+        for r in sorted({int(r) for r in wanted[c]}):
+            if r < 1 or r > n:
+                out[c][r] = None
+            else:
+                state[(i, r)] = {"lo": None, "hi": None, "lo_open": False, "hi_open": False, "below": 0,
+                                 "cnt": n, "nd": d}
     eps = 1.0 / accuracy
     for _ in range(64):
-        for r in [r for r, b in state.items() if b["nd"] * 2 <= collect_limit or b["cnt"] <= collect_limit]:
-            b = state.pop(r)
-            pairs = (x.where(_bracket_pred(xv, b)).groupBy("_v").count()
-                     .orderBy("_v").limit(collect_limit + 1).collect())
-            if len(pairs) > collect_limit:
+        ready = [k for k, b in state.items() if b["nd"] * 2 <= collect_limit or b["cnt"] <= collect_limit]
+        if ready:
+            entries = [F.when(valid(i) & _bracket_pred(val(i), state[(i, r)]),
+                              F.struct(F.lit(j).alias("k"), val(i).alias("v")))
+                       for j, (i, r) in enumerate(ready)]
+            limit = collect_limit * len(ready)
+            pairs = (x.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
+                     .select("e.k", "e.v").groupBy("k", "v").count().orderBy("k", "v").limit(limit + 1).collect())
+            if len(pairs) > limit:
                 raise RuntimeError("too many distinct values in the final selection range")
-            t, seen = r - b["below"], 0
+            by_key: dict[int, list] = {}
             for p in pairs:
-                seen += p["count"]
-                if seen >= t:
-                    out[r] = p["_v"]
-                    break
+                by_key.setdefault(p["k"], []).append(p)
+            for j, (i, r) in enumerate(ready):
+                b = state.pop((i, r))
+                t, seen = r - b["below"], 0
+                for p in by_key.get(j, []):
+                    seen += p["count"]
+                    if seen >= t:
+                        out[cols[i]][r] = p["v"]
+                        break
         if not state:
             break
+        keys = list(state)
         probes = []
-        for r, b in state.items():
+        for j, (i, r) in enumerate(keys):
+            b = state[(i, r)]
             t, cnt = r - b["below"], b["cnt"]
             qlo = max(0.0, (t - 2.0 * eps * cnt - 1) / cnt)
             qhi = min(1.0, (t + 2.0 * eps * cnt + 1) / cnt)
-            probes.append(F.percentile_approx(F.when(_bracket_pred(xv, b), xv), [qlo, qhi], accuracy).alias(f"q{r}"))
+            probes.append(F.percentile_approx(F.when(valid(i) & _bracket_pred(val(i), b), val(i)), [qlo, qhi],
+                                              accuracy).alias(f"q{j}"))
         qrow = x.agg(*probes).first()
         counts = []
-        for r, b in state.items():
-            lo2, hi2 = qrow[f"q{r}"]
+        for j, (i, r) in enumerate(keys):
+            b = state[(i, r)]
+            lo2, hi2 = qrow[f"q{j}"]
             b["cut"] = (lo2, hi2)
-            inb = _bracket_pred(xv, b)
+            v = val(i)
+            inb = valid(i) & _bracket_pred(v, b)
             counts += [
-                F.count_if(inb & (xv < F.lit(lo2))).alias(f"lt{r}"),
-                F.count_if(inb & (xv == F.lit(lo2))).alias(f"eqlo{r}"),
-                F.count_if(inb & (xv > F.lit(lo2)) & (xv < F.lit(hi2))).alias(f"mid{r}"),
-                F.count_if(inb & (xv == F.lit(hi2)) & F.lit(hi2 != lo2)).alias(f"eqhi{r}"),
-                F.approx_count_distinct(F.when(inb & (xv > F.lit(lo2)) & (xv < F.lit(hi2)), xv)).alias(f"dmid{r}"),
-                F.approx_count_distinct(F.when(inb & (xv < F.lit(lo2)), xv)).alias(f"dlt{r}"),
+                F.count_if(inb & (v < F.lit(lo2))).alias(f"lt{j}"),
+                F.count_if(inb & (v == F.lit(lo2))).alias(f"eqlo{j}"),
+                F.count_if(inb & (v > F.lit(lo2)) & (v < F.lit(hi2))).alias(f"mid{j}"),
+                F.count_if(inb & (v == F.lit(hi2)) & F.lit(hi2 != lo2)).alias(f"eqhi{j}"),
+                F.approx_count_distinct(F.when(inb & (v > F.lit(lo2)) & (v < F.lit(hi2)), v)).alias(f"dmid{j}"),
+                F.approx_count_distinct(F.when(inb & (v < F.lit(lo2)), v)).alias(f"dlt{j}"),
             ]
         crow = x.agg(*counts).first()
-        for r in list(state):
-            b = state[r]
+        for j, (i, r) in enumerate(keys):
+            b = state[(i, r)]
             lo2, hi2 = b.pop("cut")
             t = r - b["below"]
-            lt, eqlo, mid, eqhi = crow[f"lt{r}"], crow[f"eqlo{r}"], crow[f"mid{r}"], crow[f"eqhi{r}"]
+            lt, eqlo, mid, eqhi = crow[f"lt{j}"], crow[f"eqlo{j}"], crow[f"mid{j}"], crow[f"eqhi{j}"]
             if t <= lt:
-                b.update(hi=lo2, hi_open=True, cnt=lt, nd=crow[f"dlt{r}"])
+                b.update(hi=lo2, hi_open=True, cnt=lt, nd=crow[f"dlt{j}"])
             elif t <= lt + eqlo:
-                out[r] = lo2
-                state.pop(r)
+                out[cols[i]][r] = lo2
+                state.pop((i, r))
             elif t <= lt + eqlo + mid:
                 b.update(lo=lo2, lo_open=True, hi=hi2, hi_open=True, below=b["below"] + lt + eqlo, cnt=mid,
-                         nd=crow[f"dmid{r}"])
+                         nd=crow[f"dmid{j}"])
             elif t <= lt + eqlo + mid + eqhi:
-                out[r] = hi2
-                state.pop(r)
+                out[cols[i]][r] = hi2
+                state.pop((i, r))
             else:
                 b.update(lo=hi2, lo_open=True, below=b["below"] + lt + eqlo + mid + eqhi,
                          cnt=b["cnt"] - (lt + eqlo + mid + eqhi), nd=b["nd"])
@@ -156,33 +182,64 @@ def order_statistics(df: DataFrame, column: str | Column, ranks, *, collect_limi
     return out
 
 
+def order_statistics(df: DataFrame, column: str | Column, ranks, **kw) -> dict[int, float | None]:
+    """Exact values at 1-based ``ranks`` among the non-NULL values of one column (ascending)."""
+    return order_statistics_many(df, {column: ranks}, **kw)[column]
+
+
+def counts_non_null(df: DataFrame, cols: list[str]) -> dict[str, int]:
+    row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    return {c: row[f"n{i}"] for i, c in enumerate(cols)}
+
+
 def count_non_null(df: DataFrame, column: str) -> int:
-    return df.agg(F.count(column)).first()[0]
+    return counts_non_null(df, [column])[column]
 
 
-def median(df: DataFrame, column: str) -> float | None:
-    """Median of the non-NULL values; the mean of the two middle values when their number is even."""
-    return quantiles_linear(df, column, [0.5])[0]
+def quantiles_linear_many(df: DataFrame, probs: dict[str, list[float]]) -> dict[str, list[float | None]]:
+    """Linearly interpolated quantiles (position ``(n - 1) * p``) of several columns, sharing passes."""
+    counts = counts_non_null(df, list(probs))
+    plan, ranks = {}, {}
+    for c, ps in probs.items():
+        n = counts[c]
+        for p in ps:
+            if n == 0:
+                plan[(c, p)] = None
+                continue
+            h = (p if isinstance(p, Fraction) else Fraction(str(p))) * (n - 1)
+            k = math.floor(h)
+            plan[(c, p)] = (k + 1, min(k + 2, n), h - k)
+            ranks.setdefault(c, set()).update({k + 1, min(k + 2, n)})
+    vals = order_statistics_many(df, ranks) if ranks else {}
+    out = {}
+    for c, ps in probs.items():
+        row = []
+        for p in ps:
+            w = plan[(c, p)]
+            if w is None:
+                row.append(None)
+                continue
+            a, b, frac = w
+            lo, hi = vals[c][a], vals[c][b]
+            row.append(lo if frac == 0 else lo + float(frac) * (hi - lo))
+        out[c] = row
+    return out
 
 
 def quantiles_linear(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    """Quantiles linearly interpolated between ordered values (position ``(n - 1) * p``)."""
-    n = count_non_null(df, column)
-    if n == 0:
-        return [None for _ in probs]
-    wanted = {}
-    for p in probs:
-        h = Fraction(str(p)) * (n - 1)
-        k = math.floor(h)
-        wanted[p] = (k + 1, min(k + 2, n), h - k)
-    ranks = {r for a, b, _ in wanted.values() for r in (a, b)}
-    vals = order_statistics(df, column, ranks)
-    out = []
-    for p in probs:
-        a, b, frac = wanted[p]
-        lo, hi = vals[a], vals[b]
-        out.append(lo if frac == 0 else lo + float(frac) * (hi - lo))
-    return out
+    """Quantiles of one column linearly interpolated between ordered values."""
+    return quantiles_linear_many(df, {column: probs})[column]
+
+
+def medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
+    """Medians of several columns (mean of the two middle values when their number is even)."""
+    if not cols:
+        return {}
+    return {c: v[0] for c, v in quantiles_linear_many(df, {c: [0.5] for c in cols}).items()}
+
+
+def median(df: DataFrame, column: str) -> float | None:
+    return medians(df, [column])[column]
 
 
 def nearest_rank(df: DataFrame, column: str, p: float) -> float | None:

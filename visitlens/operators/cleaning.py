@@ -215,7 +215,7 @@ def narrow_types(df: DataFrame) -> DataFrame:
 
 def impute_median(df: DataFrame, cols) -> DataFrame:
     """Fill NULLs with the interpolated median of the column's non-NULL values."""
-    fills = {c: stats.median(df, c) for c in cols}
+    fills = stats.medians(df, list(cols))
     return df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(fills[c])).alias(c)
                        if c in fills and fills[c] is not None else F.col(c) for c in df.columns])
 
@@ -300,7 +300,7 @@ FACT_CATEGORIES = ("traffic_source", "traffic_medium", "device_type", "country")
 
 def impute_session_facts(facts: DataFrame) -> DataFrame:
     """Counts by median, transactions by 0, categories by their most frequent value."""
-    med = {c: stats.median(facts, c) for c in ("pageviews", "time_on_site")}
+    med = stats.medians(facts, ["pageviews", "time_on_site"])
     modes = stats.most_frequent(facts, list(FACT_CATEGORIES))
 
     def fill_num(c):

@@ -322,8 +322,8 @@ def quantile_segment_columns(rows: DataFrame, rev: str = "rev", hits: str = "nhi
     Edges are linearly interpolated quantiles; a value takes the first bin whose upper
     edge is at or above it, so ties never split.
     """
-    rev_edges = stats.quantiles_linear(rows, rev, [i / 4 for i in range(5)])
-    hit_edges = stats.quantiles_linear(rows, hits, [0.0, 1 / 3, 2 / 3, 1.0])
+    edges = stats.quantiles_linear_many(rows, {rev: [i / 4 for i in range(5)], hits: [0.0, 1 / 3, 2 / 3, 1.0]})
+    rev_edges, hit_edges = edges[rev], edges[hits]
     if rev_edges[0] is None:
         return [F.lit(None).cast("string").alias("user_value_segment"),
                 F.lit(None).cast("string").alias("engagement_segment")]
