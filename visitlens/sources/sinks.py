@@ -17,6 +17,31 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     return os.path.join(wh.replace("file:", "", 1) if wh.startswith("file:") else wh, "visitlens_outputs")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local disk, HDFS, object stores)."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Create or replace a managed table from ``df`` and return the stored table.
 

@@ -5,11 +5,13 @@ Each micro-batch is handled in ``foreachBatch``:
 1. Rows are identified by a SHA-256 of their full JSON form, so exact re-deliveries
    collapse while rows differing in any field all count.
 2. The batch's new rows are found with an anti-join against the rows already kept, read
-   only for the dates the batch touches (partition pruning by date), and stored under
-   ``seen/batch=<id>/date=<day>``. A batch replayed after a failure overwrites its own
-   folder and ignores it in the anti-join, so it is idempotent.
-3. The totals of the touched dates are recomputed from the kept rows and written with
-   dynamic partition overwrite, so late rows update their own day however late they come.
+   only for the months the batch touches (partition pruning by month, then a date
+   filter), and stored under ``seen/batch=<id>/month=<yyyyMM>``. A batch replayed after
+   a failure overwrites its own folder and ignores it in the anti-join, so it is idempotent.
+3. The totals of the touched dates are recomputed from the kept rows and merged with the
+   previous totals of the other dates; the per-day table (one row per date) is written as
+   version ``kpis/batch=<id>``, and readers take the latest version. Late rows update their
+   own day however late they come.
 
 Together with the stream checkpoint this gives exactly-once totals across restarts.
 Memory is never held in streaming state: what the job remembers lives in Parquet files
@@ -26,19 +28,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlens import schema as S
-from visitlens.sources.sinks import output_root
+from visitlens.sources.sinks import is_file, list_names, output_root, path_exists
 
 KPI_SCHEMA = T.StructType([
+    T.StructField("date", T.StringType()),
     T.StructField("sessions", T.LongType()), T.StructField("visits", T.LongType()),
     T.StructField("visitors", T.LongType()), T.StructField("pageviews", T.LongType()),
     T.StructField("transactions", T.LongType()), T.StructField("revenue", T.DoubleType()),
-    T.StructField("date", T.StringType()),
 ])
 SEEN_SCHEMA = T.StructType([
     T.StructField("row_hash", T.StringType()), T.StructField("fullVisitorId", T.StringType()),
     T.StructField("visitId", T.LongType()), T.StructField("pageviews", T.LongType()),
     T.StructField("transactions", T.LongType()), T.StructField("revenue_m", T.LongType()),
-    T.StructField("batch", T.LongType()), T.StructField("date", T.StringType()),
+    T.StructField("date", T.StringType()), T.StructField("batch", T.LongType()), T.StructField("month", T.StringType()),
 ])
 KPI_COLUMNS = ["date", "sessions", "visits", "visitors", "pageviews", "transactions", "revenue"]
 
@@ -73,35 +75,46 @@ class DailyKpiSink:
         self.kpis = os.path.join(root, "kpis")
 
     def _read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-        if not os.path.exists(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
+        if not path_exists(spark, path):
             return None
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
+        return spark.read.schema(schema).parquet(path)
+
+    def _latest(self, spark: SparkSession, before: int) -> DataFrame | None:
+        """The per-day table of the newest version older than batch ``before``."""
+        versions = sorted(int(d.split("=", 1)[1]) for d in list_names(spark, self.kpis)
+                          if d.startswith("batch=") and int(d.split("=", 1)[1]) < before
+                          and path_exists(spark, os.path.join(self.kpis, d, "_SUCCESS")))
+        if not versions:
             return None
+        return spark.read.schema(KPI_SCHEMA).parquet(os.path.join(self.kpis, f"batch={versions[-1]}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.dropDuplicates(["date", "row_hash"])
+        batch = batch.dropDuplicates(["date", "row_hash"]).withColumn("month", F.substring("date", 1, 6))
         dates = [r["date"] for r in batch.select("date").distinct().collect()]
         if not dates:
             return
+        months = sorted({d[:6] for d in dates})
         seen = self._read(spark, self.seen, SEEN_SCHEMA)
         new = batch
         if seen is not None:
-            earlier = seen.where((F.col("batch") < F.lit(batch_id)) & F.col("date").isin(dates))
+            earlier = seen.where((F.col("batch") < F.lit(batch_id)) & F.col("month").isin(months)
+                                 & F.col("date").isin(dates))
             new = batch.join(earlier.select("date", "row_hash"), ["date", "row_hash"], "left_anti")
-        (new.select("row_hash", "fullVisitorId", "visitId", "pageviews", "transactions", "revenue_m", "date")
-         .hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
+        (new.select("row_hash", "fullVisitorId", "visitId", "pageviews", "transactions", "revenue_m", "date", "month")
+         .hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
          .parquet(os.path.join(self.seen, f"batch={batch_id}")))
         kept = self._read(spark, self.seen, SEEN_SCHEMA)
-        touched = kept.where((F.col("batch") <= F.lit(batch_id)) & F.col("date").isin(dates))
-        (daily_totals(touched).select(*KPI_SCHEMA.fieldNames()).hint("rebalance", "date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
-         .parquet(self.kpis))
+        touched = kept.where((F.col("batch") <= F.lit(batch_id)) & F.col("month").isin(months)
+                             & F.col("date").isin(dates))
+        fresh = daily_totals(touched).select(*KPI_SCHEMA.fieldNames())
+        previous = self._latest(spark, batch_id)
+        if previous is not None:
+            fresh = previous.where(~F.col("date").isin(dates)).unionByName(fresh)
+        fresh.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.kpis, f"batch={batch_id}"))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        df = self._read(spark, self.kpis, KPI_SCHEMA)
+        df = self._latest(spark, 2 ** 62)
         if df is None:
             return spark.createDataFrame([], KPI_SCHEMA).select(*KPI_COLUMNS)
         return df.select(*KPI_COLUMNS)
@@ -135,10 +148,10 @@ def streaming_daily_kpis(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     source = os.path.join(data_dir, "web_sessions.parquet")
     if out_dir is None:
-        tag = hashlib.md5(os.path.abspath(source).encode()).hexdigest()[:12]
+        tag = hashlib.md5(source.encode()).hexdigest()[:12]
         out_dir = os.path.join(output_root(spark), "streaming_daily_kpis", tag)
-    if os.path.isfile(source):
-        source = os.path.dirname(os.path.abspath(source)) + "/web_sessions*.parquet"
+    if is_file(spark, source):
+        source = os.path.join(os.path.dirname(source), "web_sessions*.parquet")
     return run_daily_kpis(spark, source, out_dir)
 
 
