@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import ODD, SF, assert_matches_sql, duck
 from visitlens.operators import metrics as M
@@ -111,3 +112,19 @@ def test_order_statistics_many_columns_share_passes(spark):
     assert got["b"] == {r: sb[r - 1] for r in [1, 7, len(sb)]}
     med = stats.medians(df, ["a", "b"])
     assert med["a"] == float(np.median(sa)) and med["b"] == pytest.approx(float(np.median(sb)), abs=0)
+
+
+@pytest.mark.parametrize("data_dir", [SF, ODD], ids=["sf0.001", "odd"])
+def test_parsed_exports_match_sql(spark, data_dir):
+    from visitlens.plans import exports
+
+    assert_matches_sql(exports.parsed_session_exports(spark, data_dir), data_dir, exports.PARSED_SESSION_EXPORTS_SQL)
+
+
+def test_parsed_exports_keep_hits_nested(spark):
+    from visitlens.plans import exports
+
+    parsed = exports.parse_exports(spark, ODD)
+    assert parsed.schema["hits"].dataType.elementType["product"] is not None
+    row = parsed.where("size(hits) > 0").select(F.col("hits")[0]["hitNumber"].alias("n")).first()
+    assert row["n"] == 1

@@ -129,3 +129,19 @@ def test_segmentation_assigns_nearest_centroid(spark):
         assert d[r["cluster"] - 1] <= min(d) + 1e-9
     sil = M.centroid_silhouette(df, ["a", "b"], [(i, tuple(c)) for i, c in enumerate(cents, 1)]).first()
     assert sil["silhouette"] > 0.8
+
+
+def test_linear_weights_have_intercept_and_category_rows(spark, planted):
+    prep = ML.Prepared(planted, "y", ["cat"], ["x"])
+    model = ML.fit_all(prep, {"lr": ML.classifiers(prep.size, "y")["logistic_regression"]})["lr"]
+    rows = {r[0]: r for r in ML.linear_weights(model, prep)}
+    assert set(rows) == {"cat", "x", "Intercept"}
+    assert rows["cat"][1] is None and {c for c, _ in rows["cat"][2]} == {"a", "b", "c", None}
+    assert rows["x"][1] > 0 and rows["x"][2] is None
+
+
+def test_centroid_profile_pivots_and_sorts(spark):
+    long = spark.createDataFrame([(1, "f", 1.0), (1, "g", 5.0), (2, "f", 3.0), (2, "g", 0.0)],
+                                 "centroid_id long, feature string, numerical_value double")
+    rows = M.centroid_profile(long, ["f", "g"]).collect()
+    assert [(r["centroid_id"], r["f"], r["g"]) for r in rows] == [(2, 3.0, 0.0), (1, 1.0, 5.0)]

@@ -55,3 +55,16 @@ def test_user_flow_merges_copies(spark):
     got = {(r[0], r[1]): r[2] for r in page_transitions(df).collect()}
     assert got == {("/a", "/a"): 1, ("/a", "/b"): 1, ("/b", "/b"): 1, (None, "/a"): 1}
     assert page_transitions(df.repartition(3, F.rand())).count() == 4
+
+
+@pytest.mark.parametrize("op", ["engagement_depth", "user_flow", "cross_device_usage", "time_to_purchase",
+                                "content_engagement", "event_engagement"])
+def test_reports_do_not_depend_on_partitioning(spark, op):
+    from pyspark.sql import functions as F
+    from conftest import rows_of
+    from visitlens.operators import reports as R
+    from visitlens.sources.sessions import read_sessions
+
+    s = read_sessions(spark, f"{ODD}/web_sessions.parquet", start="20170101", end="20170331")
+    fn = getattr(R, op)
+    assert rows_of(fn(s)) == rows_of(fn(s.repartition(7, F.rand(seed=1))))

@@ -155,6 +155,30 @@ def importances(model: PipelineModel, prep: Prepared, name: str, absolute_weight
     return [(name, f, w) for f, w in agg.items()]
 
 
+def linear_weights(model: PipelineModel, prep: Prepared) -> list[tuple]:
+    """``(processed_input, weight, category_weights)`` of a linear model, with an ``Intercept``
+    row: numeric inputs carry their weight, categories a NULL weight and one weight per value."""
+    last = model.stages[-1]
+    coef = last.coefficients.toArray()
+    indexer = next((st for st in model.stages if hasattr(st, "labelsArray")), None)
+    labels = dict(zip(prep.categorical, indexer.labelsArray)) if indexer is not None else {}
+    rows, seen = [], {}
+    for slot, w in zip(prep.slots, coef):
+        seen.setdefault(slot, []).append(float(w))
+    for feature, ws in seen.items():
+        if feature in labels:
+            values = list(labels[feature]) + [None]
+            rows.append((feature, None, [(v, w) for v, w in zip(values, ws)]))
+        else:
+            rows.append((feature, ws[0], None))
+    rows.append(("Intercept", float(last.intercept), None))
+    return rows
+
+
+LINEAR_WEIGHT_ROWS = ("model string, processed_input string, weight double, "
+                      "category_weights array<struct<category:string,weight:double>>")
+
+
 def save_models(models: dict[str, PipelineModel], root: str) -> dict[str, str]:
     paths = {}
     for name, m in models.items():

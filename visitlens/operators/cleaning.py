@@ -51,28 +51,33 @@ EXPORT_JSON_COLUMNS = {"totals": S.TOTALS, "trafficSource": S.TRAFFIC_SOURCE, "d
                        "geoNetwork": S.GEO_NETWORK, "hits": T.ArrayType(S.HIT, True)}
 
 
+def _string_leaves(dt: T.DataType) -> T.DataType:
+    """The same shape with every leaf read as text, so quoted and unquoted numbers both parse."""
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, _string_leaves(f.dataType), True) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_string_leaves(dt.elementType), True)
+    return T.StringType()
+
+
 def parse_json_columns(df: DataFrame, schemas: dict | None = None) -> DataFrame:
     """Parse JSON text columns with declared schemas; other columns pass through.
 
-    Quoted numbers (``"hits":"3"``) are read as numbers; bad text gives a NULL record.
+    Text that is not strict JSON of the expected kind (an object, or an array for arrays)
+    gives a NULL record. Leaves are read as text and converted with ``try_cast``, so
+    ``"hits":"3"`` and ``"hits":3`` both give 3 and an unreadable number gives NULL.
     """
     schemas = EXPORT_JSON_COLUMNS if schemas is None else schemas
-    opts = {"allowNumericLeadingZeros": "true", "mode": "PERMISSIVE"}
 
     def parse(name):
         dt = schemas[name]
         text = F.col(name)
-        valid = _json_valid(text, isinstance(dt, T.ArrayType))
-        return F.when(valid, F.from_json(_unquote_numbers(text), dt, opts)).alias(name)
+        parsed = F.from_json(text, _string_leaves(dt), STRICT_JSON).try_cast(dt)
+        return F.when(_json_valid(text, isinstance(dt, T.ArrayType)), parsed).alias(name)
 
     return df.select(*[parse(c) if c in schemas else F.col(c) for c in df.columns])
 
 
-def _unquote_numbers(text):
-    """Exports quote integers as strings; strip quotes around purely numeric values."""
-    return F.regexp_replace(text, r'":"(-?[0-9]+)"', '":$1')
-
-
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
 

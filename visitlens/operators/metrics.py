@@ -217,6 +217,13 @@ def clustering_metrics(points: DataFrame, features: list[str], centroids: list[t
     return spark.createDataFrame([(db, None if msd is None else float(msd))], schema)
 
 
+def centroid_profile(centroids: DataFrame, features: list[str], key: str = "centroid_id") -> DataFrame:
+    """Long-form centroids (``key, feature, numerical_value``) pivoted to one row per cluster,
+    sorted by the first feature, largest first."""
+    return (centroids.groupBy(key).pivot("feature", features).agg(F.max("numerical_value"))
+            .orderBy(F.col(features[0]).desc(), key))
+
+
 def principal_components(df: DataFrame, features: list[str], k: int = 3) -> tuple[list, list, np.ndarray]:
     """Means, sample deviations and the top-``k`` unit eigenvectors (rows) of the covariance of
     the standardized features, each signed so its largest-magnitude loading is positive.

@@ -34,8 +34,10 @@ def customer_segmentation(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     b = pca.assign(name="cluster_pca").select(*key, "cluster_pca")
     out = a.join(b, key).select(*key, "cluster_direct", "cluster_pca")
     cents = direct.centroid_rows("direct") + pca.centroid_rows("pca")
-    save_table(spark.createDataFrame(cents, "variant string, centroid_id bigint, feature string, numerical_value double"),
-               "customer_segmentation_centroids")
+    cent_df = save_table(spark.createDataFrame(cents, "variant string, centroid_id bigint, feature string, "
+                                                      "numerical_value double"), "customer_segmentation_centroids")
+    save_table(M.centroid_profile(cent_df.where("variant = 'direct'"), POINT_FEATURES),
+               "customer_segmentation_profile")
     sil = []
     for name, model in (("direct", direct), ("pca", pca)):
         centers = [(i, tuple(c)) for i, c in enumerate(model.centers_in_space(), start=1)]

@@ -132,6 +132,8 @@ def _visitor_workflow(spark, df, label, numbers, workflow, out_dir) -> DataFrame
                                workflow, out_dir)
     save_table(_confusion_table(comp), f"{workflow}_confusion")
     save_table(_importance_table(spark, comp), f"{workflow}_importances")
+    weights = [("logistic_regression", *r) for r in ML.linear_weights(comp.models["logistic_regression"], comp.prep)]
+    save_table(spark.createDataFrame(weights, ML.LINEAR_WEIGHT_ROWS), f"{workflow}_weights")
     return comp.metrics
 
 
