@@ -145,3 +145,16 @@ def test_centroid_profile_pivots_and_sorts(spark):
                                  "centroid_id long, feature string, numerical_value double")
     rows = M.centroid_profile(long, ["f", "g"]).collect()
     assert [(r["centroid_id"], r["f"], r["g"]) for r in rows] == [(2, 3.0, 0.0), (1, 1.0, 5.0)]
+
+
+def test_balanced_replicates_positives_without_dropping(spark):
+    df = spark.createDataFrame([(1,)] * 3 + [(0,)] * 12, "y int")
+    out = ML.balanced(df, "y")
+    assert out.where("y = 1").count() == 12 and out.where("y = 0").count() == 12
+
+
+def test_hashed_mlp_scores_unseen_categories(spark, planted):
+    model = ML.train_mlp(planted, "y", ["cat"], ["x"], hidden=(8,), num_features=32)
+    odd = spark.createDataFrame([("z1", None, "never-seen", 1), ("z2", 0.3, None, 0)], planted.schema)
+    rows = model.transform(ML.cast_numeric(odd, ["x"])).select("probability").collect()
+    assert len(rows) == 2

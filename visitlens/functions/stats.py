@@ -76,6 +76,7 @@ def order_statistics_many(df: DataFrame, wanted: dict, *, collect_limit: int = C
                           accuracy: int = SKETCH_ACCURACY) -> dict[str, dict[int, float | None]]:
     """Exact values at 1-based ranks of several columns at once: ``{column: ranks}`` in,
     ``{column: {rank: value}}`` out, ranks counted over each column's non-NULL values.
+    ``ranks`` may also be a function of the column's non-NULL count.
 
     Each rank keeps a value bracket and the exact count of values below it. A pass of
     approximate quantiles inside the brackets proposes two cut values around the rank; a
@@ -101,7 +102,8 @@ def order_statistics_many(df: DataFrame, wanted: dict, *, collect_limit: int = C
     state = {}
     for i, c in enumerate(cols):
         n, d = head[f"n{i}"], head[f"d{i}"]
-        for r in sorted({int(r) for r in wanted[c]}):
+        ranks = wanted[c](n) if callable(wanted[c]) else wanted[c]
+        for r in sorted({int(r) for r in ranks}):
             if r < 1 or r > n:
                 out[c][r] = None
             else:
@@ -196,30 +198,32 @@ def count_non_null(df: DataFrame, column: str) -> int:
     return counts_non_null(df, [column])[column]
 
 
+def _interpolation(n: int, p) -> tuple[int, int, Fraction]:
+    h = (p if isinstance(p, Fraction) else Fraction(str(p))) * (n - 1)
+    k = math.floor(h)
+    return k + 1, min(k + 2, n), h - k
+
+
 def quantiles_linear_many(df: DataFrame, probs: dict[str, list[float]]) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles (position ``(n - 1) * p``) of several columns, sharing passes."""
-    counts = counts_non_null(df, list(probs))
-    plan, ranks = {}, {}
-    for c, ps in probs.items():
-        n = counts[c]
-        for p in ps:
-            if n == 0:
-                plan[(c, p)] = None
-                continue
-            h = (p if isinstance(p, Fraction) else Fraction(str(p))) * (n - 1)
-            k = math.floor(h)
-            plan[(c, p)] = (k + 1, min(k + 2, n), h - k)
-            ranks.setdefault(c, set()).update({k + 1, min(k + 2, n)})
-    vals = order_statistics_many(df, ranks) if ranks else {}
+    sizes: dict[str, int] = {}
+
+    def ranks_for(c):
+        def ranks(n):
+            sizes[c] = n
+            return {r for p in probs[c] for r in _interpolation(n, p)[:2]} if n else set()
+        return ranks
+
+    vals = order_statistics_many(df, {c: ranks_for(c) for c in probs})
     out = {}
     for c, ps in probs.items():
+        n = sizes.get(c, 0)
         row = []
         for p in ps:
-            w = plan[(c, p)]
-            if w is None:
+            if n == 0:
                 row.append(None)
                 continue
-            a, b, frac = w
+            a, b, frac = _interpolation(n, p)
             lo, hi = vals[c][a], vals[c][b]
             row.append(lo if frac == 0 else lo + float(frac) * (hi - lo))
         out[c] = row
@@ -244,11 +248,14 @@ def median(df: DataFrame, column: str) -> float | None:
 
 def nearest_rank(df: DataFrame, column: str, p: float) -> float | None:
     """Smallest value v with at least a share ``p`` of the non-NULL values at or below v."""
-    n = count_non_null(df, column)
-    if n == 0:
-        return None
-    r = max(1, math.ceil(Fraction(str(p)) * n))
-    return order_statistics(df, column, [r])[r]
+    picked = {}
+
+    def rank(n):
+        picked["r"] = max(1, math.ceil(Fraction(str(p)) * n)) if n else None
+        return [picked["r"]] if n else []
+
+    vals = order_statistics_many(df, {column: rank})[column]
+    return vals.get(picked.get("r")) if picked.get("r") else None
 
 
 def most_frequent(df: DataFrame, cols: list[str]) -> dict[str, object]:

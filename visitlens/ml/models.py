@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -81,7 +81,7 @@ class Prepared:
         self.categorical, self.numeric = list(categorical), list(numeric)
         train = cast_numeric(train, self.numeric).withColumn(label, F.col(label).cast("double"))
         self.model = Pipeline(stages=feature_stages(self.categorical, self.numeric)).fit(train)
-        self.train = materialize(self.model.transform(train).select(label, FEATURES, *keep))
+        self.train = materialize(self.model.transform(train).select(label, FEATURES, *keep), reliable=True)
         self.slots = slot_features(self.train)
         self.size = len(self.slots)
 
@@ -119,6 +119,44 @@ def regressors(label: str, trees: int = 100, l2: float = 0.1, l1: float = 0.1) -
     }
 
 
+def balanced(df: DataFrame, label: str) -> DataFrame:
+    """Class balance by replication: each positive row appears ``round(negatives / positives)``
+    times (at least once); no row is dropped. Stands in for class weights, which the
+    multilayer perceptron does not take."""
+    row = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) != 1).alias("n")).first()
+    if not row["p"] or not row["n"]:
+        return df
+    k = max(1, round(row["n"] / row["p"]))
+    reps = F.when(F.col(label) == 1, F.lit(k)).otherwise(F.lit(1))
+    return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), reps))).drop("_rep")
+
+
+def train_mlp(train: DataFrame, label: str, categorical: list[str], numeric: list[str], hidden=(64, 32),
+              balance: bool = True, hash_features: bool = True, num_features: int = 256,
+              prep: Prepared | None = None) -> PipelineModel:
+    """Neural classifier with optional class balancing and category hashing.
+
+    With ``hash_features`` categories (and mean-imputed numbers) are hashed into
+    ``num_features`` slots, so the input width does not grow with the number of distinct
+    values; otherwise the shared one-hot preparation ``prep`` is used.
+    """
+    require_columns(train, [label, *categorical, *numeric])
+    data = cast_numeric(train, numeric).withColumn(label, F.col(label).cast("double"))
+    if balance:
+        data = balanced(data, label)
+    if hash_features:
+        imp = [f"{c}__imp" for c in numeric]
+        stages = ([Imputer(inputCols=numeric, outputCols=imp, strategy="mean")] if numeric else []) + [
+            FeatureHasher(inputCols=[*categorical, *imp], outputCol=FEATURES, numFeatures=num_features,
+                          categoricalCols=categorical)]
+        size = num_features
+    else:
+        stages, size = list(prep.model.stages), prep.size
+    mlp = MultilayerPerceptronClassifier(featuresCol=FEATURES, labelCol=label, layers=[size, *hidden, 2],
+                                         maxIter=100, seed=SEED)
+    return Pipeline(stages=[*stages, mlp]).fit(data)
+
+
 def fit_all(prep: Prepared, estimators: dict) -> dict[str, PipelineModel]:
     return {name: prep.full(est.fit(prep.train)) for name, est in estimators.items()}
 

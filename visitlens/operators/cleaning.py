@@ -271,16 +271,40 @@ def dense_codes(values: DataFrame, col: str, keep_null: bool = False) -> DataFra
     return spark.createDataFrame(indexed, schema)
 
 
+def dense_codes_many(df: DataFrame, cols: list[str]) -> dict[str, DataFrame]:
+    """Code tables ``(value, code)`` of several text columns from one distributed sort.
+
+    All (column, value) pairs are stacked, deduplicated and range-sorted together, numbered
+    with per-partition offsets, and each column's codes are shifted to start at 0.
+    """
+    from visitlens.session import materialize
+
+    stacked = (df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("string").alias("v"))
+                                             for i, c in enumerate(cols)])).alias("e"))
+               .select("e.c", "e.v").where(F.col("v").isNotNull()).distinct().orderBy("c", "v"))
+    indexed = stacked.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1]))
+    spark = df.sparkSession
+    codes = materialize(spark.createDataFrame(indexed, "c int, v string, idx long"))
+    first = {r["c"]: r["m"] for r in codes.groupBy("c").agg(F.min("idx").alias("m")).collect()}
+    return {c: codes.where(F.col("c") == i).select(F.col("v").alias("_value"),
+                                                  (F.col("idx") - F.lit(first.get(i, 0))).alias("code"))
+            for i, c in enumerate(cols)}
+
+
 def label_encode(df: DataFrame, cols, suffix: str = "") -> DataFrame:
     """Replace (or add with ``suffix``) each column by its zero-based code in sorted value order.
 
     Text is compared exactly; NULL keeps a NULL code. The code tables hold one row per
-    distinct value and are joined back on the value.
+    distinct value, come from one shared sort, and are joined back on the value.
     """
+    cols = list(cols)
+    if not cols:
+        return df
+    tables = dense_codes_many(df, cols)
     out = df
     for c in cols:
-        codes = dense_codes(df, c).withColumnRenamed("code", f"{c}__code")
-        out = out.join(codes, c, "left")
+        t = tables[c].withColumnRenamed("code", f"{c}__code")
+        out = out.join(t, out[c] == t["_value"], "left").drop("_value")
     exprs = []
     for c in df.columns:
         if c in cols:

@@ -42,7 +42,9 @@ def compare_classifiers(spark: SparkSession, df: DataFrame, key, label: str, cat
     train, test = ML.holdout_split(df, key)
     prep = ML.Prepared(train, label, categorical, numeric)
     estimators = ML.classifiers(prep.size, label, trees)
-    fitted = ML.fit_all(prep, {n: estimators[n] for n in names})
+    fitted = ML.fit_all(prep, {n: estimators[n] for n in names if n != "neural_network"})
+    if "neural_network" in names:
+        fitted["neural_network"] = ML.train_mlp(train, label, categorical, numeric, prep=prep)
     test = materialize(test)
     rows, scored = [], {}
     for name, model in fitted.items():

@@ -30,13 +30,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return d or spark.sparkContext.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage of a table reused by several fits.
+def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
+    """Keep a table that several later steps read.
 
-    With a shared checkpoint folder the table is checkpointed there (it survives the
-    loss of executors); otherwise it is persisted in memory and on disk, and lost blocks
-    are recomputed from the lineage.
+    By default it is persisted in memory and on disk; blocks lost with an executor are
+    recomputed from the lineage. With ``reliable`` (training tables read by many fits) and a
+    shared checkpoint folder named by the cluster, it is checkpointed there instead, which
+    also cuts the lineage.
     """
-    if checkpoint_dir(df.sparkSession):
+    if reliable and checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
