@@ -158,3 +158,13 @@ def test_hashed_mlp_scores_unseen_categories(spark, planted):
     odd = spark.createDataFrame([("z1", None, "never-seen", 1), ("z2", 0.3, None, 0)], planted.schema)
     rows = model.transform(ML.cast_numeric(odd, ["x"])).select("probability").collect()
     assert len(rows) == 2
+
+
+def test_split_counts_match_tree_structure(spark, planted, scratch):
+    prep = ML.Prepared(planted, "y", ["cat"], ["x"])
+    model = ML.fit_all(prep, {"rf": ML.classifiers(prep.size, "y", trees=5)["random_forest"]})["rf"]
+    path = ML.save_models({"rf": model}, scratch)["rf"]
+    got = {r["feature"]: r["importance_weight"] for r in ML.split_counts(spark, path, prep, "rf").collect()}
+    forest = model.stages[-1]
+    internal = sum(t.numNodes - (t.numNodes + 1) // 2 for t in forest.trees)
+    assert sum(got.values()) == internal and set(got) <= {"cat", "x"}

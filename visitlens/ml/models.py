@@ -193,6 +193,22 @@ def importances(model: PipelineModel, prep: Prepared, name: str, absolute_weight
     return [(name, f, w) for f, w in agg.items()]
 
 
+def split_counts(spark, model_path: str, prep: Prepared, name: str) -> DataFrame:
+    """``model, feature, importance_weight``: how many internal nodes split on each input
+    feature, over all trees of a saved forest or boosted model, read with Spark from the
+    model's stored node table."""
+    from visitlens.sources.sinks import list_names
+
+    stages = sorted(list_names(spark, os.path.join(model_path, "stages")), key=lambda d: int(d.split("_", 1)[0]))
+    nodes = spark.read.parquet(os.path.join(model_path, "stages", stages[-1], "data"))
+    slots = spark.createDataFrame(list(enumerate(prep.slots)), "slot int, feature string")
+    return (nodes.where(F.col("nodeData.leftChild") >= 0)
+            .groupBy(F.col("nodeData.split.featureIndex").alias("slot")).count()
+            .join(F.broadcast(slots), "slot")
+            .groupBy("feature").agg(F.sum("count").alias("importance_weight"))
+            .select(F.lit(name).alias("model"), "feature", "importance_weight"))
+
+
 def linear_weights(model: PipelineModel, prep: Prepared) -> list[tuple]:
     """``(processed_input, weight, category_weights)`` of a linear model, with an ``Intercept``
     row: numeric inputs carry their weight, categories a NULL weight and one weight per value."""

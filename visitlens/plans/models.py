@@ -119,6 +119,8 @@ def revenue_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
                               ML.regressors("revenue"), "revenue_prediction", out_dir)
     imp = _importance_table(spark, comp, ["random_forest"]).select("feature", "importance")
     save_table(imp, "revenue_prediction_importances")
+    save_table(ML.split_counts(spark, os.path.join(comp.root, "models", "random_forest"), comp.prep, "random_forest"),
+               "revenue_prediction_split_counts")
     return comp.metrics
 
 
