@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.ml.models import SEED
-from visitlens.operators.cleaning import dense_codes
+from visitlens.operators.cleaning import BROADCAST_ROWS, dense_codes
 from visitlens.session import materialize
 
 
@@ -26,6 +26,8 @@ class Recommender:
         self.user, self.item = user, item
         self.users = materialize(dense_codes(interactions, user).withColumnRenamed("code", "_u"))
         self.items = materialize(dense_codes(interactions, item, keep_null=True).withColumnRenamed("code", "_i"))
+        # Items are a catalogue: broadcast their id table when its counted size is small.
+        self.item_count = self.items.count()
         coded = (self._with_codes(interactions)
                  .select(F.col("_u").cast("int"), F.col("_i").cast("int"), F.col(strength).cast("float").alias("_r")))
         self.coded = materialize(coded)
@@ -33,8 +35,11 @@ class Recommender:
                   regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop", nonnegative=False)
         self.model: ALSModel = als.fit(self.coded)
 
+    def _items(self) -> DataFrame:
+        return F.broadcast(self.items) if self.item_count <= BROADCAST_ROWS else self.items
+
     def _with_codes(self, df: DataFrame) -> DataFrame:
-        items = self.items.withColumnRenamed(self.item, "_item")
+        items = self._items().withColumnRenamed(self.item, "_item")
         return (df.join(self.users, self.user)
                 .join(items, df[self.item].eqNullSafe(items["_item"])).drop("_item"))
 
@@ -43,7 +48,7 @@ class Recommender:
         recs = self.model.recommendForAllUsers(k)
         flat = recs.select("_u", F.posexplode("recommendations").alias("_pos", "r")).select(
             "_u", F.col("r._i").alias("_i"), F.col("r.rating").cast("double").alias("score"))
-        named = flat.join(self.items, "_i").join(self.users, "_u")
+        named = flat.join(self._items(), "_i").join(self.users, "_u")
         entry = F.struct(F.col("score").alias("s"), F.col(self.item).alias("item"))
         grouped = named.groupBy(self.user).agg(F.collect_list(entry).alias("_l"))
         ordered = F.array_sort("_l", lambda a, b: F.when(a["s"] > b["s"], -1).when(a["s"] < b["s"], 1)

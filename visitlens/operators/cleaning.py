@@ -16,6 +16,8 @@ from visitlens import schema as S
 from visitlens.functions import stats
 from visitlens.functions.columns import hash_bucket, session_key, yyyymmdd_to_date
 
+# Largest lookup table (rows) joined by broadcast once its size is known.
+BROADCAST_ROWS = 2_000_000
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -285,10 +287,16 @@ def dense_codes_many(df: DataFrame, cols: list[str]) -> dict[str, DataFrame]:
     indexed = stacked.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1]))
     spark = df.sparkSession
     codes = materialize(spark.createDataFrame(indexed, "c int, v string, idx long"))
-    first = {r["c"]: r["m"] for r in codes.groupBy("c").agg(F.min("idx").alias("m")).collect()}
-    return {c: codes.where(F.col("c") == i).select(F.col("v").alias("_value"),
-                                                  (F.col("idx") - F.lit(first.get(i, 0))).alias("code"))
-            for i, c in enumerate(cols)}
+    bounds = {r["c"]: (r["lo"], r["hi"]) for r in
+              codes.groupBy("c").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).collect()}
+    out = {}
+    for i, c in enumerate(cols):
+        lo, hi = bounds.get(i, (0, -1))
+        table = codes.where(F.col("c") == i).select(F.col("v").alias("_value"), (F.col("idx") - F.lit(lo)).alias("code"))
+        # A code table whose row count is known to be small is broadcast, so a value held by a
+        # large share of rows never lands in one join partition.
+        out[c] = F.broadcast(table) if hi - lo + 1 <= BROADCAST_ROWS else table
+    return out
 
 
 def label_encode(df: DataFrame, cols, suffix: str = "") -> DataFrame:
