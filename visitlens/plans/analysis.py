@@ -135,3 +135,14 @@ def customer_value_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     total = fc.agg(F.sum("forecast_value")).first()[0]
     rows.append(("forecast", "arima", "next_30_days_revenue", total))
     return spark.createDataFrame(rows, "part string, name string, metric string, value double")
+
+
+# The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
+JOBS = (
+    "customer_segmentation",
+    "value_clusters",
+    "product_recommendations",
+    "revenue_forecast",
+    "revenue_forecast_by_device",
+    "customer_value_analysis",
+)

@@ -152,7 +152,11 @@ def clustering_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.clustering_metrics(pts, POINT_FEATURES, device_centroids(pts))
 
 
-_DIST = " + ".join(f"pow(p.{f} - c.{f}, 2)" for f in POINT_FEATURES)
+def _squared_distance_sql(a: str, b: str) -> str:
+    return " + ".join(f"pow({a}.{f} - {b}.{f}, 2)" for f in POINT_FEATURES)
+
+
+_DIST = _squared_distance_sql("p", "c")
 _ASSIGNED_SQL = f"""
 WITH p0 AS ({PF._SEGMENTATION_SQL}),
 p AS (SELECT row_number() OVER () AS pid, * FROM p0 WHERE {" AND ".join(f"{f} IS NOT NULL" for f in POINT_FEATURES)}),
@@ -175,7 +179,7 @@ FROM x
 CLUSTERING_METRICS_SQL = _ASSIGNED_SQL + f""",
 s AS (SELECT cid, avg(a) AS si FROM x GROUP BY cid),
 cc AS (SELECT c.* FROM c JOIN s ON c.device_type = s.cid),
-pair AS (SELECT s1.cid, max((s1.si + s2.si) / sqrt({_DIST.replace('p.', 'c1.').replace('c.', 'c2.')})) AS worst
+pair AS (SELECT s1.cid, max((s1.si + s2.si) / sqrt({_squared_distance_sql('c1', 'c2')})) AS worst
          FROM s s1 JOIN s s2 ON s1.cid <> s2.cid JOIN cc c1 ON c1.device_type = s1.cid
               JOIN cc c2 ON c2.device_type = s2.cid GROUP BY s1.cid)
 SELECT (SELECT avg(worst) FROM pair) AS davies_bouldin_index, (SELECT avg(a * a) FROM x) AS mean_squared_distance
@@ -214,3 +218,19 @@ EXPORT_PARSE_AUDIT_SQL = "\nUNION ALL ".join(
     THEN json_type({c}) = '{kind}' ELSE false END))::BIGINT AS bad_values FROM session_exports GROUP BY date"""
     for c, kind in (("device", "OBJECT"), ("geoNetwork", "OBJECT"), ("hits", "ARRAY"), ("totals", "OBJECT"),
                     ("trafficSource", "OBJECT")))
+
+
+# The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
+JOBS = (
+    "classification_metrics",
+    "confusion_matrix",
+    "roc_curve",
+    "regression_metrics",
+    "actual_vs_predicted",
+    "centroid_silhouette",
+    "clustering_metrics",
+    "pca_components",
+    "approx_daily_visitors",
+    "approx_revenue_percentiles",
+    "export_parse_audit",
+)

@@ -51,3 +51,9 @@ def _parsed_sql() -> str:
 
 
 PARSED_SESSION_EXPORTS_SQL = _parsed_sql()
+
+
+# The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
+JOBS = (
+    "parsed_session_exports",
+)

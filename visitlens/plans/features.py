@@ -596,3 +596,33 @@ WITH i AS ({_IMPUTED_SQL}), {", ".join(_code_table_sql(c) for c in _CATS)}
 SELECT i.session_id, {", ".join(f"k_{c}.{c}_code" for c in _CATS)}
 FROM i {" ".join(f"LEFT JOIN k_{c} ON i.{c} = k_{c}.{c}" for c in _CATS)}
 """
+
+
+# The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
+JOBS = (
+    "session_facts",
+    "purchase_features",
+    "revenue_features",
+    "customer_transactions",
+    "high_value_customers",
+    "customer_value_features",
+    "segmentation_features",
+    "conversion_features",
+    "churn_features",
+    "user_item_interactions",
+    "campaign_performance",
+    "session_flags",
+    "extract_hits",
+    "visitor_hit_features",
+    "ratio_features",
+    "quantile_segments",
+    "log_revenue_target",
+    "daily_revenue",
+    "correlated_pairs",
+    "profile_columns",
+    "empty_columns",
+    "train_test_split",
+    "impute_session_facts",
+    "standard_scale_facts",
+    "label_encode_categories",
+)

@@ -271,3 +271,16 @@ def sales_regression(spark: SparkSession, data_dir: str, out_dir: str | None = N
     save_table(imp.select("feature", "importance"), "sales_regression_importances")
     save_table(M.actual_vs_predicted(comp.scored["random_forest"], "label", "prediction", 1.0), "sales_regression_bins")
     return comp.metrics
+
+
+# The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
+JOBS = (
+    "purchase_prediction",
+    "revenue_prediction",
+    "conversion_prediction",
+    "churn_prediction",
+    "high_value_prediction",
+    "campaign_optimization",
+    "score_campaign_scenarios",
+    "sales_regression",
+)

@@ -65,3 +65,12 @@ def prepare_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     export = C.label_encode(C.standard_scale(feats, numeric), cats)
     write_csv(export, os.path.join(output_root(spark, out_dir), "prepare_sessions", "features_csv"))
     return FT.correlated_pairs(feats, numeric, threshold)
+
+
+# The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
+JOBS = (
+    "clean_sessions",
+    "clean_and_engineer",
+    "engineer_features",
+    "prepare_sessions",
+)

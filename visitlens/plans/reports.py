@@ -249,3 +249,22 @@ CONVERSION_BY_DEVICE_SQL = _conversion_sql("device.deviceCategory", "device_type
                                            "total_visits DESC, device_type ASC NULLS LAST")
 CONVERSION_BY_COUNTRY_SQL = _conversion_sql("geoNetwork.country", "country",
                                             "total_revenue DESC, country ASC NULLS LAST", "LIMIT 10")
+
+
+# The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
+JOBS = (
+    "traffic_kpi_report",
+    "traffic_source_distribution",
+    "engagement_by_device",
+    "engagement_by_country",
+    "engagement_depth",
+    "content_engagement",
+    "user_flow",
+    "engagement_by_loyalty",
+    "event_engagement",
+    "time_to_purchase",
+    "cross_device_usage",
+    "conversion_by_source",
+    "conversion_by_device",
+    "conversion_by_country",
+)
