@@ -113,6 +113,26 @@ def test_recommender_recovers_planted_tastes(spark):
         assert names[0].startswith(f"g{int(u[1:]) % 2}_")
     m = rec.ranking_metrics(5)
     assert 0 <= m["mean_average_precision"] <= 1 and 0 <= m["ndcg"] <= 1
+    # brute force from the collected lists: precision at each hit over min(|bought|, k),
+    # binary-gain DCG over the ideal DCG, and the mean 1-based position of hits
+    bought = {}
+    for u, it, _ in rows:
+        bought.setdefault(u, set()).add(it)
+    aps, ndcgs, positions = [], [], []
+    for u, recs in out.items():
+        names, lab = [e["item_id"] for e in recs], bought[u]
+        found, prec, dcg = 0, 0.0, 0.0
+        for i, name in enumerate(names):
+            if name in lab:
+                found += 1
+                prec += found / (i + 1)
+                dcg += 1 / np.log(i + 2)
+                positions.append(i + 1)
+        aps.append(prec / min(len(lab), 5))
+        ndcgs.append(dcg / sum(1 / np.log(i + 2) for i in range(min(len(lab), 5))))
+    assert m["mean_average_precision"] == pytest.approx(np.mean(aps), abs=1e-9)
+    assert m["ndcg"] == pytest.approx(np.mean(ndcgs), abs=1e-9)
+    assert m["average_rank"] == pytest.approx(np.mean(positions), abs=1e-9)
 
 
 def test_segmentation_assigns_nearest_centroid(spark):

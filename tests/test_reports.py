@@ -18,6 +18,7 @@ CASES = [
     (P.conversion_by_source, P.CONVERSION_BY_SOURCE_SQL),
     (P.conversion_by_device, P.CONVERSION_BY_DEVICE_SQL),
     (P.conversion_by_country, P.CONVERSION_BY_COUNTRY_SQL),
+    (P.session_funnel, P.SESSION_FUNNEL_SQL),
 ]
 
 
@@ -58,7 +59,7 @@ def test_user_flow_merges_copies(spark):
 
 
 @pytest.mark.parametrize("op", ["engagement_depth", "user_flow", "cross_device_usage", "time_to_purchase",
-                                "content_engagement", "event_engagement"])
+                                "content_engagement", "event_engagement", "session_funnel"])
 def test_reports_do_not_depend_on_partitioning(spark, op):
     from pyspark.sql import functions as F
     from conftest import rows_of
@@ -68,3 +69,30 @@ def test_reports_do_not_depend_on_partitioning(spark, op):
     s = read_sessions(spark, f"{ODD}/web_sessions.parquet", start="20170101", end="20170331")
     fn = getattr(R, op)
     assert rows_of(fn(s)) == rows_of(fn(s.repartition(7, F.rand(seed=1))))
+
+
+def test_session_funnel_counts_each_session_once(spark):
+    import datetime
+    from visitlens.operators.reports import session_funnel
+    from visitlens.schema import SESSION
+
+    def hit(code):
+        return {"hitNumber": 1, "type": "PAGE", "eCommerceAction": {"action_type": code}}
+
+    d1, d2 = "20170101", "20170102"
+    rows = [
+        # one session delivered twice: detail view and add to cart, counted once
+        {"fullVisitorId": "1", "visitId": 10, "date": d1, "hits": [hit("2"), hit("3")]},
+        {"fullVisitorId": "1", "visitId": 10, "date": d1, "hits": [hit("3"), hit("2")]},
+        # the same visit id under another visitor is another session; a NULL code reaches nothing
+        {"fullVisitorId": "2", "visitId": 10, "date": d1, "hits": [hit(None), hit("6")]},
+        {"fullVisitorId": "3", "visitId": 11, "date": d1, "hits": None},
+        {"fullVisitorId": "3", "visitId": 12, "date": d1, "hits": []},
+        # a visit split over two rows of one day merges its steps; on the next day it counts again
+        {"fullVisitorId": "4", "visitId": 13, "date": d1, "hits": [hit("1")]},
+        {"fullVisitorId": "4", "visitId": 13, "date": d1, "hits": [hit("5"), hit("4"), hit("0")]},
+        {"fullVisitorId": "4", "visitId": 13, "date": d2, "hits": [hit("6")]},
+    ]
+    got = [tuple(r) for r in session_funnel(spark.createDataFrame(rows, SESSION)).collect()]
+    assert got == [(datetime.date(2017, 1, 1), 5, 1, 1, 1, 1, 1),
+                   (datetime.date(2017, 1, 2), 1, 0, 0, 0, 0, 1)]

@@ -18,6 +18,9 @@ PAGEVIEW_BUCKETS = ("1 page", "2-5 pages", "6-10 pages", "10+ pages")
 LOYALTY_BUCKETS = ("First Visit", "2-5 Visits", "6-10 Visits", "10+ Visits")
 TIME_BUCKETS = ("< 1 min", "1-5 mins", "5-15 mins", "15+ mins")
 DEVICE_BUCKETS = ("Single Device", "Two Devices", "Three or More Devices")
+# Shopping steps of a visit and the hit action codes that mark them.
+FUNNEL_STEPS = (("list_click", "1"), ("detail_view", "2"), ("add_to_cart", "3"), ("checkout", "5"),
+                ("purchase", "6"))
 
 
 def _count_bucket(x, labels):
@@ -228,3 +231,25 @@ def conversion_by_country(s: DataFrame, n: int = 10) -> DataFrame:
     return (conversion_by(s, "geoNetwork.country", "country")
             .orderBy(F.col("total_revenue").desc(), F.col("country").asc_nulls_last())
             .limit(n))
+
+
+def session_funnel(s: DataFrame) -> DataFrame:
+    """Per day, the sessions and how many of them reached each shopping step.
+
+    A session (visitor plus visit id, counted once however often it is delivered) reaches a
+    step when any of its hits carries the step's action code. Each row is first reduced to
+    one flag per step without exploding its hits; the flags are merged per session with
+    ``max`` (partial aggregation drops repeated copies before the shuffle), then summed per day.
+    """
+    def reached(code: str):
+        return F.coalesce(F.exists("hits", lambda h: h["eCommerceAction"]["action_type"] == F.lit(code)),
+                          F.lit(False)).cast("int")
+
+    flags = [reached(code).alias(step) for step, code in FUNNEL_STEPS]
+    per_row = s.select(F.to_date("date", "yyyyMMdd").alias("day"), "fullVisitorId", "visitId", *flags)
+    per_session = per_row.groupBy("day", "fullVisitorId", "visitId").agg(
+        *[F.max(step).alias(step) for step, _ in FUNNEL_STEPS])
+    return (per_session.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 *[F.sum(step).alias(f"{step}_sessions") for step, _ in FUNNEL_STEPS])
+            .orderBy("day"))

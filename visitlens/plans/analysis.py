@@ -81,13 +81,24 @@ def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5, out_
     inter = PF.user_item_interactions_of(spark, data_dir)
     rec = Recommender(inter, "fullVisitorId", "item_id", "interaction_count")
     rec.save(os.path.join(output_root(spark, out_dir), "product_recommendations", "model"))
-    m = rec.ranking_metrics(k)
-    save_table(spark.createDataFrame([(m["mean_average_precision"], m["ndcg"], m["average_rank"])],
-                                     "mean_average_precision double, ndcg double, average_rank double"),
-               "product_recommendations_ranking")
+    save_table(_ranking_frame(spark, rec, k), "product_recommendations_ranking")
     return rec.recommend(k)
 
 
+def _ranking_frame(spark: SparkSession, rec: Recommender, k: int) -> DataFrame:
+    m = rec.ranking_metrics(k)
+    return spark.createDataFrame([(m["mean_average_precision"], m["ndcg"], m["average_rank"])],
+                                 "mean_average_precision double, ndcg double, average_rank double")
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """How well the July recommender ranks what buyers bought: one row with mean average
+    precision and NDCG at ``k`` over all buyers, and the average 1-based position of a bought
+    item among the top ``k`` recommendations (NULL when none is recommended)."""
+    inter = PF.user_item_interactions_of(spark, data_dir)
+    return _ranking_frame(spark, Recommender(inter, "fullVisitorId", "item_id", "interaction_count"), k)
+
+
 def _daily_series(spark, data_dir, keys: dict, start=YEAR[0], end=YEAR[1]) -> DataFrame:
     fields = ["totals.transactionRevenue", *keys.values()]
     s = PF.sessions(spark, data_dir, fields, start, end)
@@ -142,6 +153,7 @@ JOBS = (
     "customer_segmentation",
     "value_clusters",
     "product_recommendations",
+    "ranking_metrics",
     "revenue_forecast",
     "revenue_forecast_by_device",
     "customer_value_analysis",

@@ -251,6 +251,34 @@ CONVERSION_BY_COUNTRY_SQL = _conversion_sql("geoNetwork.country", "country",
                                             "total_revenue DESC, country ASC NULLS LAST", "LIMIT 10")
 
 
+def session_funnel(spark: SparkSession, data_dir: str, start: str = YEAR[0], end: str = YEAR[1]) -> DataFrame:
+    """Daily shopping funnel: sessions reaching list click, detail view, add to cart,
+    checkout and purchase, next to all sessions of the day."""
+    s = _sessions(spark, data_dir, ["fullVisitorId", "visitId", "hits.eCommerceAction.action_type"], start, end)
+    return R.session_funnel(s)
+
+
+SESSION_FUNNEL_SQL = """
+WITH per_session AS (
+  SELECT strptime(date, '%Y%m%d')::DATE AS day, fullVisitorId, visitId,
+         max(coalesce(len(list_filter(hits, lambda h: h.eCommerceAction.action_type = '1')) > 0, false)::INT) AS list_click,
+         max(coalesce(len(list_filter(hits, lambda h: h.eCommerceAction.action_type = '2')) > 0, false)::INT) AS detail_view,
+         max(coalesce(len(list_filter(hits, lambda h: h.eCommerceAction.action_type = '3')) > 0, false)::INT) AS add_to_cart,
+         max(coalesce(len(list_filter(hits, lambda h: h.eCommerceAction.action_type = '5')) > 0, false)::INT) AS checkout,
+         max(coalesce(len(list_filter(hits, lambda h: h.eCommerceAction.action_type = '6')) > 0, false)::INT) AS purchase
+  FROM web_sessions WHERE date BETWEEN '20160801' AND '20170731'
+  GROUP BY 1, 2, 3
+)
+SELECT day, count(*)::BIGINT AS sessions,
+       sum(list_click)::BIGINT AS list_click_sessions,
+       sum(detail_view)::BIGINT AS detail_view_sessions,
+       sum(add_to_cart)::BIGINT AS add_to_cart_sessions,
+       sum(checkout)::BIGINT AS checkout_sessions,
+       sum(purchase)::BIGINT AS purchase_sessions
+FROM per_session GROUP BY day ORDER BY day
+"""
+
+
 # The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
 JOBS = (
     "traffic_kpi_report",
@@ -267,4 +295,5 @@ JOBS = (
     "conversion_by_source",
     "conversion_by_device",
     "conversion_by_country",
+    "session_funnel",
 )
