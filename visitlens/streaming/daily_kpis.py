@@ -26,6 +26,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from visitlens import schema as S
 from visitlens.sources.sinks import is_file, list_names, output_root, path_exists
@@ -89,8 +90,17 @@ class DailyKpiSink:
         return spark.read.schema(KPI_SCHEMA).parquet(os.path.join(self.kpis, f"batch={versions[-1]}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (its dates, then its new rows); keep it so its files are
+        # read and its rows hashed once. Blocks lost with an executor are recomputed.
+        batch = (batch.dropDuplicates(["date", "row_hash"]).withColumn("month", F.substring("date", 1, 6))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            self._merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.dropDuplicates(["date", "row_hash"]).withColumn("month", F.substring("date", 1, 6))
         dates = [r["date"] for r in batch.select("date").distinct().collect()]
         if not dates:
             return
