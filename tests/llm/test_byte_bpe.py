@@ -31,20 +31,23 @@ def test_long_and_random_pre_tokens(library, monkeypatch):
     rng, bpe = random.Random(3), byte_bpe.ByteBPE(PATH)
     texts = ["a" * 5001, "ab" * 3000, "é" * 999, "".join(rng.choice("aeinrst") for _ in range(20_000))]
     texts += ["".join(rng.choice("ab é\n\t'sn1! \x1c") for _ in range(rng.randint(0, 60))) for _ in range(3000)]
-    for text in texts:
-        assert np.frombuffer(bpe.encode(text), "<u4").tolist() == library.encode_ordinary(text)
+    want = library.encode_ordinary_batch(texts)
+    unpacked = lambda texts: [np.frombuffer(x, "<u4").tolist() for x in bpe.encode(texts)]
+    assert unpacked(texts) == want
+    assert [unpacked([t])[0] for t in texts[:40]] == want[:40]
     monkeypatch.setattr(byte_bpe, "CUT", 5)
     monkeypatch.setattr(byte_bpe, "REMEMBERED", 20)
-    for text in texts[4:]:
-        assert np.frombuffer(bpe.encode(text), "<u4").tolist() == library.encode_ordinary(text)
+    for together in (1, 3, 10**9):
+        monkeypatch.setattr(byte_bpe, "TOGETHER", together)
+        assert unpacked(texts[4:]) == want[4:]
 
 
 def test_queue_gives_the_lowest_rank():
     queue, rng = byte_bpe.RankQueue(50_000), random.Random(1)
     held = {rng.randrange(50_000) for _ in range(500)}
     for rank in held:
-        queue.add(rank, 0)
+        queue.add(rank, [1, 0])
     for rank in sorted(held):
         assert queue.first() == rank
-        queue.drop(rank)
+        assert queue.take(rank) == [0, 1]
     assert queue.first() == -1

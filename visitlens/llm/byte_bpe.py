@@ -5,8 +5,7 @@ from __future__ import annotations
 import base64
 import functools
 from array import array
-from collections.abc import Iterator
-from heapq import heappop, heappush
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,11 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after which a long text is cut at the next white space, which never splits a match.
 CUT = 1 << 20
-#: Encoded pre-tokens and looked-up pairs that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+GAP = regex.compile(r"(?<=\S)\s")
+#: Encoded pre-tokens that a worker remembers before it starts anew.
+REMEMBERED = 600_000
+#: Positions of one rank that are worth array operations.
+TOGETHER = 60
 
 
 class RankQueue:
@@ -37,12 +39,12 @@ class RankQueue:
             n_ranks = (n_ranks + 63) // 64
             self.levels.append([0] * n_ranks)
 
-    def add(self, rank: int, position: int) -> None:
+    def add(self, rank: int, positions: list[int]) -> None:
         bucket = self.buckets.get(rank)
         if bucket is not None:
-            heappush(bucket, position)
+            bucket += positions
             return
-        self.buckets[rank] = [position]
+        self.buckets[rank] = positions
         for level in self.levels:
             word = rank >> 6
             before = level[word]
@@ -61,15 +63,16 @@ class RankQueue:
             at = at << 6 | (bits & -bits).bit_length() - 1
         return at
 
-    def drop(self, rank: int) -> None:
-        """Removes the bucket of a rank."""
-        del self.buckets[rank]
+    def take(self, rank: int) -> list[int]:
+        """Removes the bucket of a rank and returns its positions in order."""
+        positions = sorted(self.buckets.pop(rank))
         for level in self.levels:
             word = rank >> 6
             level[word] &= ~(1 << (rank & 63))
             if level[word]:
                 break
             rank = word
+        return positions
 
 
 class ByteBPE:
@@ -80,86 +83,136 @@ class ByteBPE:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file))}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT)
-        self.size = max(self.tokens) + 1
-        self.bytes = [self.ranks[bytes([b])] for b in range(256)]
-        self.pairs: dict[int, int] = {}
+        self.size = n = max(self.tokens) + 1
+        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        #: The rank at which a pair of tokens merges, by first * size + second.
+        self.pairs = {
+            self.ranks[token[:i]] * n + self.ranks[token[i:]]: rank
+            for token, rank in self.ranks.items() for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks}
+        self.keys = np.array(sorted(self.pairs), np.int64)
+        self.merged = np.array([self.pairs[k] for k in self.keys.tolist()], np.int32)
+        #: Tokens that must merge one by one: their next merge may come earlier, or they overlap themselves.
+        self.single = {x for k, rank in self.pairs.items() for x in divmod(k, n) if rank < x}
+        self.single |= {rank for k, rank in self.pairs.items() if k // n == k % n}
         self.encoded: dict[str, bytes] = {}
 
-    def _pair(self, a: int, b: int) -> int:
-        """The rank at which two tokens merge, or -1."""
-        key = a * self.size + b
-        rank = self.pairs.get(key)
-        if rank is None:
-            if len(self.pairs) >= 2 * REMEMBERED:
-                self.pairs.clear()
-            rank = self.pairs[key] = self.ranks.get(self.tokens[a] + self.tokens[b], -1)
-        return rank
+    def _lookup(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The merge ranks of pairs of tokens, or -1."""
+        keys = a.astype(np.int64) * self.size + b
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.merged[at], -1)
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Packed ids of each pre-token.
 
         All pre-tokens lie in one linked list without links between them. The queue gives the
-        lowest rank and its leftmost position; entries whose tokens have changed are skipped.
+        lowest rank; entries whose pair has changed since are skipped. The rest of a large
+        bucket merges in one step of array operations, others from left to right.
         """
-        pair, queue = self._pair, RankQueue(self.size)
-        token = array("i", map(self.bytes.__getitem__, b"".join(pieces)))
-        after, before = array("i", range(1, len(token) + 1)), array("i", range(-1, len(token) - 1))
-        starts = np.cumsum([0, *map(len, pieces)]).tolist()
-        for a, b in zip(starts, starts[1:]):
-            before[a], after[b - 1] = -1, -1
-        buckets: dict[int, list[int]] = {}
-        for i, j in enumerate(after):
-            if j >= 0 and (rank := pair(token[i], token[j])) >= 0:
-                buckets.setdefault(rank, []).append(i)
-        for rank, bucket in buckets.items():
-            queue.add(rank, bucket[0])
-            queue.buckets[rank] = bucket  # in order, and so a heap
+        queue, size, pairs = RankQueue(self.size), self.size, self.pairs.get
+        raw = np.frombuffer(b"".join(pieces), np.uint8)
+        starts = np.cumsum([0, *map(len, pieces)])
+        lists = [array("i", x.astype(np.int32).tobytes()) for x in (
+            self.bytes[raw], np.arange(1, len(raw) + 1), np.arange(-1, len(raw) - 1), np.zeros(len(raw)))]
+        token, after, before, next_rank = lists
+        tokens, afters, befores, next_ranks = [np.frombuffer(x, np.int32) for x in lists]
+        befores[starts[:-1]], afters[starts[1:] - 1] = -1, -1
+
+        def enqueue(at: np.ndarray) -> None:
+            """Looks up the pairs that start at these positions and queues them by rank."""
+            then = afters[at]
+            found = np.where(then >= 0, self._lookup(tokens[at], tokens[then]), -1)
+            next_ranks[at] = found
+            at, found = at[found >= 0], found[found >= 0]
+            order = np.argsort(found, kind="stable")
+            at, found = at[order], found[order]
+            cuts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else found
+            positions = at.tolist()
+            for rank, a, b in zip(found[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(at)]):
+                queue.add(rank, positions[a:b])
+
+        enqueue(np.arange(len(raw)))
         while (rank := queue.first()) >= 0:
-            bucket, lowest = queue.buckets[rank], rank
-            while bucket and lowest >= rank:
-                i = heappop(bucket)
-                j = after[i]
-                if token[i] < 0 or j < 0 or pair(token[i], token[j]) != rank:
+            bucket = queue.take(rank)
+            if len(bucket) >= TOGETHER and rank not in self.single:
+                at = np.unique(np.array(bucket))
+                at = at[next_ranks[at] == rank]
+                gone = afters[at]
+                then = afters[gone]
+                tokens[at], tokens[gone], next_ranks[gone], afters[at] = rank, -1, -1, then
+                befores[then[then >= 0]] = at[then >= 0]
+                left = befores[at]
+                enqueue(np.unique(np.concatenate((at, left[left >= 0]))))
+                continue
+            for n, i in enumerate(bucket, 1):
+                if next_rank[i] != rank:
                     continue
+                j = after[i]
                 k, h = after[j], before[i]
-                token[i], token[j], after[i] = rank, -1, k
+                token[i], token[j], next_rank[j], after[i] = rank, -1, -1, k
+                lowest, new = rank, -1
                 if k >= 0:
                     before[k] = i
-                    if (new := pair(rank, token[k])) >= 0:
-                        queue.add(new, i)
+                    if (new := pairs(rank * size + token[k], -1)) >= 0:
+                        queue.add(new, [i])
+                        lowest = min(lowest, new)
+                next_rank[i] = new
+                if h >= 0:
+                    next_rank[h] = new = pairs(token[h] * size + rank, -1)
+                    if new >= 0:
+                        queue.add(new, [h])
                         lowest = min(lowest, new)
-                if h >= 0 and (new := pair(token[h], rank)) >= 0:
-                    queue.add(new, h)
-                    lowest = min(lowest, new)
-            if not bucket:
-                queue.drop(rank)
-        ids = np.frombuffer(token, np.int32)
-        return [(part := ids[a:b])[part >= 0].astype("<u4").tobytes() for a, b in zip(starts, starts[1:])]
+                if lowest < rank and n < len(bucket):
+                    queue.add(rank, bucket[n:])
+                    break
+        left = np.flatnonzero(tokens >= 0)
+        ids, cuts = tokens[left].astype("<u4").tobytes(), (4 * np.searchsorted(left, starts)).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remembers the ids of these pre-tokens."""
+        new = pieces.difference(self.encoded)
+        if len(self.encoded) + len(new) > REMEMBERED:
+            self.encoded, new = {}, pieces
+        raw = {p: p.encode() for p in new}
+        self.encoded |= {p: self.ranks[r].to_bytes(4, "little") for p, r in raw.items() if r in self.ranks}
+        if rest := [p for p in new if p not in self.encoded]:
+            self.encoded |= zip(rest, self.merge([raw[p] for p in rest]))
 
     def _slices(self, text: str) -> Iterator[str]:
         at = 0
-        while len(text) - at > CUT and (cut := regex.compile(r"(?<=\S)\s").search(text, at + CUT)):
+        while len(text) - at > CUT and (cut := GAP.search(text, at + CUT)):
             yield text[at : cut.start()]
             at = cut.start()
         yield text[at:]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        out, known = [], self.encoded
-        for part in self._slices(text):
-            pieces = self.split.findall(part)
-            if new := [p for p in set(pieces) if p not in known]:
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = list(set(pieces))
-                raw = [p.encode() for p in new]
-                whole = {p: self.ranks[r].to_bytes(4, "little") for p, r in zip(new, raw) if r in self.ranks}
-                known.update(whole)
-                rest = [(p, r) for p, r in zip(new, raw) if p not in whole]
-                if rest:
-                    known.update(zip([p for p, _ in rest], self.merge([r for _, r in rest])))
-            out.append(b"".join(map(known.__getitem__, pieces)))
-        return b"".join(out)
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        New pre-tokens of several texts are merged at once.
+        """
+        waiting: list[tuple[int, list[str]]] = []
+        size, ids = 0, {}
+
+        def flush() -> None:
+            self._learn({p for _, pieces in waiting for p in pieces})
+            for n, pieces in waiting:
+                ids.setdefault(n, []).append(b"".join(map(self.encoded.__getitem__, pieces)))
+            waiting.clear()
+
+        n = done = 0
+        for n, text in enumerate(texts, 1):
+            for part in self._slices(text):
+                waiting.append((n, self.split.findall(part)))
+                size += len(part)
+                if size >= 2 * CUT:
+                    flush()
+                    size = 0
+            if not waiting:
+                yield from (b"".join(ids.pop(k)) for k in range(done + 1, n + 1))
+                done = n
+        flush()
+        yield from (b"".join(ids.pop(k)) for k in range(done + 1, n + 1))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -182,7 +235,7 @@ def encode(text: Column, ranks: str) -> Column:
     @F.arrow_udf("binary")
     def run(texts: pa.Array) -> pa.Array:
         tokenizer = load(ranks)
-        return pa.array([tokenizer.encode(t.as_py() or "") for t in texts], pa.binary())
+        return pa.array(tokenizer.encode(t.as_py() or "" for t in texts), pa.binary())
 
     return run.asNondeterministic()(text)
 

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import byte_bpe, common_lines, contamination, repetition, simhash
+from visitlens.llm import (
+    byte_bpe, byte_repeats, chats, common_lines, contamination, credentials, passages, piece_counts, repetition, simhash,
+)
 from visitlens.sources.sessions import table_path
 
 
@@ -60,3 +62,42 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str | None =
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and repetition measures of each document, and whether it passes the rules."""
     return read_texts(spark, data_dir).select("doc_id", repetition.quality(F.col("text")).alias("q")).select("doc_id", "q.*")
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials per document: counts by kind, and the spans as kind:start:end."""
+    found = credentials.find_credentials(read_texts(spark, data_dir), scope=200)
+    certain = F.filter("spans", lambda s: s.kind.isin(*credentials.CERTAIN))
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc.doc_id", *[count(k) for k in credentials.CERTAIN], sha256(line(certain)).alias("base_sha256"), line("spans").alias("spans"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations that no longer one continues, each as one training text."""
+    return chats.format_conversations(spark.read.parquet(table_path(data_dir, "conversations")))
+
+
+def piece_token_counts(spark: SparkSession, data_dir: str, model: str | None = None, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens per document, and whether it is longer than a context of ``limit`` tokens.
+
+    ``model`` defaults to the BPE piece model in the folder ``TOKENIZER_DIR`` names.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = read_texts(spark, data_dir).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        piece_counts.count_pieces(F.col("text"), model).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words left per document without passages of 35 or more words that stand elsewhere."""
+    found = passages.remove_repeated_passages(read_texts(spark, data_dir), window=35)
+    return found.select("doc.doc_id", "n_words", "n_removed", sha256(F.col("text")).alias("kept_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes left per document without strings of 400 or more bytes that stand elsewhere."""
+    found = byte_repeats.remove_repeated_bytes(read_texts(spark, data_dir), window=400)
+    return found.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", sha256(F.col("kept")).alias("kept_sha256"))

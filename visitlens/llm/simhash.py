@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.llm.components import connected_components
-from visitlens.llm.tables import stored
+from visitlens.llm.tables import deal_in_blocks, stored, whole_groups
 
 SEED = 42
 #: Shingles whose bits are counted at once, which bounds the memory of a very long text.
@@ -119,19 +119,7 @@ def _bucket_links(max_bits: int):
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None  # the last bucket of a batch may go on in the next one
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table])
-            last, cut = [table.column(k)[-1].as_py() for k in ("mask", "bits", "low", "high")], np.ones(len(table), bool)
-            for k, v in zip(("mask", "bits", "low", "high"), last):
-                cut &= table.column(k).to_numpy() == v
-            n = len(table) - int(cut.sum())
-            if n:
-                yield links_of(table.slice(0, n))
-            rest = table.slice(n)
-        if rest is not None:
-            yield links_of(rest)
+        yield from map(links_of, whole_groups(batches, ["mask", "bits", "low", "high"], 100_000))
 
     return run
 
@@ -148,16 +136,8 @@ def near_links(prints: DataFrame, max_bits: int = 4, block: int = 20_000) -> Dat
         F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(as_long(m))).alias("bits"))
         for i, m in enumerate(chain_masks(max_bits))])
     rows = prints.select("fingerprint", "id", F.explode(keys).alias("key")).select("fingerprint", "id", "key.*")
-    large = rows.groupBy("mask", "bits").count().where(F.col("count") > block)
-    large = stored(large.select("mask", "bits", F.ceil(F.col("count") / block).cast("int").alias("blocks")), "large-buckets")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    dealt = (
-        rows.join(large, ["mask", "bits"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("mask", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint", "id")
-    )
-    order = ["mask", "bits", "low", "high"]
-    return dealt.repartition(*order).sortWithinPartitions(*order).mapInArrow(_bucket_links(max_bits), "a long, b long")
+    dealt = deal_in_blocks(rows, ["mask", "bits"], F.col("fingerprint"), block)
+    return dealt.mapInArrow(_bucket_links(max_bits), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
