@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.ml.models import SEED, cast_numeric, feature_stages
+from visitlens.ml.models import SEED, cast_numeric, feature_stages, fill_empty
 from visitlens.session import materialize
 
 
@@ -35,7 +35,7 @@ class Segmentation:
             space = "_pc"
         self.space = space
         data = cast_numeric(df, self.features)
-        self.prep = Pipeline(stages=stages).fit(data)
+        self.prep = Pipeline(stages=stages).fit(fill_empty(data, self.features))
         prepared = materialize(self.prep.transform(data))
         self.kmeans = KMeans(k=k, seed=seed, featuresCol=space, predictionCol="_cluster").fit(prepared)
         self.prepared = prepared
@@ -74,7 +74,7 @@ class Segmentation:
 def kmeans_on_prepared(df: DataFrame, categorical: list[str], numeric: list[str], k: int = 5, seed: int = SEED):
     """K-means on one-hot categories and mean-imputed numbers; returns (model, prepared, slot names)."""
     data = cast_numeric(df, numeric)
-    prep = Pipeline(stages=feature_stages(categorical, numeric)).fit(data)
+    prep = Pipeline(stages=feature_stages(categorical, numeric)).fit(fill_empty(data, numeric))
     prepared = materialize(prep.transform(data))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_cluster").fit(prepared)
     return model, prepared, slot_names(prepared)

@@ -64,7 +64,7 @@ def _fit_arma(w: np.ndarray, p: int, q: int):
         pred = c + sum(phi[i] * w[t - i - 1] for i in range(p) if t - i - 1 >= 0) \
             + sum(theta[j] * a[t - j - 1] for j in range(q) if t - j - 1 >= 0)
         a[t] = w[t] - pred
-    return c, phi, theta, a[start:]
+    return c, phi, theta, a
 
 
 def _psi(phi, theta, h: int) -> np.ndarray:
@@ -82,6 +82,8 @@ def fit_series(y: np.ndarray) -> dict:
     y = np.asarray(y, dtype=float)
     n = len(y)
     best = None
+    # All orders are scored on the same days: those that the one with most lags can predict.
+    skip = min(8, n // 3) + 3
     if n >= MIN_POINTS and np.ptp(y) > 0:
         for d in (0, 1):
             w = np.diff(y, d) if d else y
@@ -93,6 +95,7 @@ def fit_series(y: np.ndarray) -> dict:
                     if fit is None:
                         continue
                     c, phi, theta, resid = fit
+                    resid = resid[skip - d:]
                     m = len(resid)
                     sigma2 = float(np.mean(resid ** 2))
                     if sigma2 <= 0:

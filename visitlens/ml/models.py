@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import FeatureHasher, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.columns import in_holdout
@@ -61,6 +61,14 @@ def cast_numeric(df: DataFrame, numeric: list[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("double").alias(c) if c in numeric else F.col(c) for c in df.columns])
 
 
+def fill_empty(df: DataFrame, numeric: list[str]) -> DataFrame:
+    """Numbers without a single value become 0, so that a mean to fill gaps with exists."""
+    if not numeric:
+        return df
+    counts = df.agg(*[F.count_if(F.col(c).isNotNull() & ~F.isnan(c)).alias(c) for c in numeric]).first()
+    return df.withColumns({c: F.lit(0.0) for c in numeric if not counts[c]})
+
+
 def slot_features(prepared: DataFrame) -> list[str]:
     """Input feature name of each vector slot, from the assembler's attribute metadata."""
     meta = prepared.schema[FEATURES].metadata["ml_attr"]
@@ -80,7 +88,7 @@ class Prepared:
         self.label = label
         self.categorical, self.numeric = list(categorical), list(numeric)
         train = cast_numeric(train, self.numeric).withColumn(label, F.col(label).cast("double"))
-        self.model = Pipeline(stages=feature_stages(self.categorical, self.numeric)).fit(train)
+        self.model = Pipeline(stages=feature_stages(self.categorical, self.numeric)).fit(fill_empty(train, self.numeric))
         self.train = materialize(self.model.transform(train).select(label, FEATURES, *keep), reliable=True)
         self.slots = slot_features(self.train)
         self.size = len(self.slots)
@@ -132,13 +140,14 @@ def balanced(df: DataFrame, label: str) -> DataFrame:
 
 
 def train_mlp(train: DataFrame, label: str, categorical: list[str], numeric: list[str], hidden=(64, 32),
-              balance: bool = True, hash_features: bool = True, num_features: int = 256,
+              balance: bool = True, hash_features: bool = True, num_features: int = 1024,
               prep: Prepared | None = None) -> PipelineModel:
     """Neural classifier with optional class balancing and category hashing.
 
     With ``hash_features`` categories (and mean-imputed numbers) are hashed into
     ``num_features`` slots, so the input width does not grow with the number of distinct
-    values; otherwise the shared one-hot preparation ``prep`` is used.
+    values; values that share a slot are not told apart, so a larger number suits more
+    categories. Otherwise the shared one-hot preparation ``prep`` is used.
     """
     require_columns(train, [label, *categorical, *numeric])
     data = cast_numeric(train, numeric).withColumn(label, F.col(label).cast("double"))
@@ -154,17 +163,22 @@ def train_mlp(train: DataFrame, label: str, categorical: list[str], numeric: lis
         stages, size = list(prep.model.stages), prep.size
     mlp = MultilayerPerceptronClassifier(featuresCol=FEATURES, labelCol=label, layers=[size, *hidden, 2],
                                          maxIter=100, seed=SEED)
-    return Pipeline(stages=[*stages, mlp]).fit(data)
+    return Pipeline(stages=[*stages, mlp]).fit(fill_empty(data, numeric))
 
 
 def fit_all(prep: Prepared, estimators: dict) -> dict[str, PipelineModel]:
     return {name: prep.full(est.fit(prep.train)) for name, est in estimators.items()}
 
 
+def positive_probability() -> Column:
+    """Probability of class 1; a model that saw only class 0 has no such entry and gives 0."""
+    return F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+
+
 def score_classifier(model: PipelineModel, prep: Prepared, df: DataFrame, keep=()) -> DataFrame:
     """``label``, ``score`` (probability of class 1) and ``prediction`` (score >= 0.5)."""
     out = model.transform(prep.raw(df))
-    p1 = vector_to_array("probability")[1]
+    p1 = positive_probability()
     return out.select(*keep, F.col(prep.label).cast("double").alias("label"), p1.alias("score"),
                       (p1 >= 0.5).cast("double").alias("prediction"))
 

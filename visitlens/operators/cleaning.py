@@ -16,8 +16,6 @@ from visitlens import schema as S
 from visitlens.functions import stats
 from visitlens.functions.columns import hash_bucket, session_key, yyyymmdd_to_date
 
-# Largest lookup table (rows) joined by broadcast once its size is known.
-BROADCAST_ROWS = 2_000_000
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -86,7 +84,9 @@ STRICT_JSON = {"allowSingleQuotes": "false"}
 def _json_valid(text, is_array: bool):
     """Strict JSON of the expected kind: an object, or an array; single quotes are not JSON."""
     kind = "array<string>" if is_array else "map<string,string>"
-    return F.from_json(text, kind, STRICT_JSON).isNotNull()
+    # The parser stops behind the first value; inside brackets, anything after it shows.
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT_JSON)
+    return F.from_json(text, kind, STRICT_JSON).isNotNull() & (F.coalesce(F.size(inside), F.lit(0)) == 1)
 
 
 def export_parse_audit(exports: DataFrame) -> DataFrame:
@@ -287,15 +287,12 @@ def dense_codes_many(df: DataFrame, cols: list[str]) -> dict[str, DataFrame]:
     indexed = stacked.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1]))
     spark = df.sparkSession
     codes = materialize(spark.createDataFrame(indexed, "c int, v string, idx long"))
-    bounds = {r["c"]: (r["lo"], r["hi"]) for r in
-              codes.groupBy("c").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).collect()}
+    bounds = {r["c"]: r["lo"] for r in codes.groupBy("c").agg(F.min("idx").alias("lo")).collect()}
     out = {}
     for i, c in enumerate(cols):
-        lo, hi = bounds.get(i, (0, -1))
+        lo = bounds.get(i, 0)
         table = codes.where(F.col("c") == i).select(F.col("v").alias("_value"), (F.col("idx") - F.lit(lo)).alias("code"))
-        # A code table whose row count is known to be small is broadcast, so a value held by a
-        # large share of rows never lands in one join partition.
-        out[c] = F.broadcast(table) if hi - lo + 1 <= BROADCAST_ROWS else table
+        out[c] = table
     return out
 
 

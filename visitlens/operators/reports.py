@@ -253,3 +253,28 @@ def session_funnel(s: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sessions"),
                  *[F.sum(step).alias(f"{step}_sessions") for step, _ in FUNNEL_STEPS])
             .orderBy("day"))
+
+
+def product_performance(sessions: DataFrame) -> DataFrame:
+    """Per product: sessions that viewed its detail, added it and bought it, units and revenue.
+
+    A session counts once per step. Rows equal in all fields are one delivery of a visit; they
+    only matter for what was sold, so just the rows with a purchase are compared.
+    """
+    def products(rows: DataFrame, *keep: str) -> DataFrame:
+        hits = rows.select(*keep, F.explode("hits").alias("h")).select(
+            *keep, F.col("h.eCommerceAction.action_type").alias("action"), F.explode("h.product").alias("p"))
+        return hits.where(F.col("p").isNotNull()).withColumn("productSKU", F.col("p.productSKU"))
+
+    step = lambda code: F.max(F.coalesce((F.col("action") == code).cast("bigint"), F.lit(0)))
+    steps = {"viewed_sessions": "2", "added_sessions": "3", "bought_sessions": "6"}
+    seen = (products(sessions, "fullVisitorId", "visitId").groupBy("productSKU", "fullVisitorId", "visitId")
+            .agg(*[step(code).alias(name) for name, code in steps.items()])
+            .groupBy("productSKU").agg(*[F.sum(name).alias(name) for name in steps]))
+    purchases = (sessions.where(F.exists("hits", lambda h: h.eCommerceAction.action_type == "6"))
+                 .select("hits", F.sha2(F.to_json(F.struct("*")), 256).alias("row")).dropDuplicates(["row"]))
+    sold = (products(purchases).where("action = '6'").groupBy(F.col("productSKU").alias("sold"))
+            .agg(F.sum("p.productQuantity").alias("units"),
+                 (F.sum(F.col("p.productPrice") * F.col("p.productQuantity")) / 1_000_000).alias("revenue")))
+    return seen.join(sold, F.col("productSKU").eqNullSafe(F.col("sold")), "left").select(
+        "productSKU", *steps, F.coalesce("units", F.lit(0)).alias("units"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))

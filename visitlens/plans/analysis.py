@@ -30,9 +30,9 @@ def customer_segmentation(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     direct = Segmentation(seg, POINT_FEATURES, k)
     pca = Segmentation(seg, POINT_FEATURES, k, components=3)
     key = ["customer_id", "device_type", "country"]
-    a = direct.assign(name="cluster_direct").select(*key, "cluster_direct", "_z")
-    b = pca.assign(name="cluster_pca").select(*key, "cluster_pca")
-    out = a.join(b, key).select(*key, "cluster_direct", "cluster_pca")
+    # One table goes through both models: keys may be NULL or repeated, so no join could match them.
+    out = direct.assign(name="cluster_direct").select(*key, *POINT_FEATURES, "cluster_direct")
+    out = pca.assign(out, name="cluster_pca").select(*key, "cluster_direct", "cluster_pca")
     cents = direct.centroid_rows("direct") + pca.centroid_rows("pca")
     cent_df = save_table(spark.createDataFrame(cents, "variant string, centroid_id bigint, feature string, "
                                                       "numerical_value double"), "customer_segmentation_centroids")

@@ -19,6 +19,7 @@ from visitlens.ml import models as ML
 from visitlens.operators import metrics as M
 from visitlens.plans import features as PF
 from visitlens.session import materialize
+from visitlens.sources.sessions import require_fields, table_path
 from visitlens.sources.sinks import output_root, save_table
 
 CLASSIFIER_ROWS = "model string, " + M.CLASSIFICATION_COLUMNS
@@ -100,6 +101,7 @@ def purchase_prediction(spark: SparkSession, data_dir: str, out_dir: str | None
     """Four purchase classifiers on session features, compared on held-out sessions."""
     from visitlens.operators import features as FT
 
+    require_fields(spark, table_path(data_dir, "web_sessions"), ["date", *PF.FACT_FIELDS])
     df = FT.purchase_features(PF.session_facts_of(spark, data_dir))
     comp = compare_classifiers(spark, df, F.col("session_id"), "made_purchase", PURCHASE_CATEGORIES,
                                PURCHASE_NUMBERS, CLASSIFIER_NAMES, "purchase_prediction", out_dir)
@@ -215,15 +217,14 @@ def campaign_optimization(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def score_campaign_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the hand-written campaign rows with the rank-1 campaign classifier."""
-    from pyspark.ml.functions import vector_to_array
-
+    
     from visitlens.sources.sessions import read_scenarios, table_path
 
     _, path = campaign_models(spark, data_dir, out_dir)
     model = ML.load_model(path)
     scen = ML.cast_numeric(read_scenarios(spark, table_path(data_dir, "campaign_scenarios")), CAMPAIGN_NUMBERS)
     out = model.transform(scen)
-    p1 = vector_to_array("probability")[1]
+    p1 = ML.positive_probability()
     return out.select("scenario_id", (p1 >= 0.5).cast("bigint").alias("predicted_made_purchase"),
                       p1.alias("probability"))
 
@@ -256,10 +257,12 @@ def sales_regression(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     from pyspark.ml.regression import RandomForestRegressor
 
-    from visitlens.operators.cleaning import impute_median, require_columns
+    from visitlens.operators.cleaning import impute_median
     from visitlens.sources.sinks import write_csv
 
-    table = require_columns(sales_table(spark, data_dir), SALES_FEATURES + ["session_id", "totals_transactions"])
+    require_fields(spark, table_path(data_dir, "web_sessions"),
+                   sorted({"date", *PF.FLAG_FIELDS, *PF.RATIO_FIELDS, *PF.VISITOR_HIT_FIELDS}))
+    table = materialize(sales_table(spark, data_dir))  # medians and training read it again
     table = materialize(impute_median(table, SALES_FEATURES))
     root = _out(spark, out_dir, "sales_regression")
     write_csv(table, os.path.join(root, "features_csv"))

@@ -279,6 +279,26 @@ FROM per_session GROUP BY day ORDER BY day
 """
 
 
+def product_performance(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Sessions per shopping step, units and revenue of every product; the whole table by default."""
+    return R.product_performance(read_sessions(spark, table_path(data_dir, "web_sessions"), None, start, end))
+
+
+PRODUCT_PERFORMANCE_SQL = """
+WITH hit AS (SELECT fullVisitorId, visitId, unnest(hits) AS h FROM (SELECT DISTINCT * FROM web_sessions)),
+item AS (
+  SELECT (fullVisitorId, visitId) AS session, h.eCommerceAction.action_type AS action, unnest(h.product) AS p FROM hit
+)
+SELECT p.productSKU,
+       count(DISTINCT session) FILTER (action = '2') AS viewed_sessions,
+       count(DISTINCT session) FILTER (action = '3') AS added_sessions,
+       count(DISTINCT session) FILTER (action = '6') AS bought_sessions,
+       coalesce(sum(p.productQuantity) FILTER (action = '6'), 0)::BIGINT AS units,
+       coalesce(sum(p.productPrice * p.productQuantity) FILTER (action = '6'), 0) / 1000000 AS revenue
+FROM item WHERE p IS NOT NULL GROUP BY 1
+"""
+
+
 # The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
 JOBS = (
     "traffic_kpi_report",
@@ -296,4 +316,5 @@ JOBS = (
     "conversion_by_device",
     "conversion_by_country",
     "session_funnel",
+    "product_performance",
 )

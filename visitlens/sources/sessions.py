@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitlens import schema as S
 
@@ -46,6 +47,24 @@ def read_sessions(
     return df if cond is None else df.where(cond)
 
 
+def require_fields(spark: SparkSession, path: str, fields: list[str] | tuple[str, ...]) -> None:
+    """Reject a session table whose files lack one of the dotted ``fields``, and name those.
+
+    Readers declare their schema, with which a missing field would pass as NULLs.
+    """
+
+    def has(kind: T.DataType, parts: list[str]) -> bool:
+        while isinstance(kind, T.ArrayType):
+            kind = kind.elementType
+        if not parts:
+            return True
+        return isinstance(kind, T.StructType) and parts[0] in kind.names and has(kind[parts[0]].dataType, parts[1:])
+
+    found = spark.read.parquet(path).schema
+    if missing := [f for f in fields if not has(found, f.split("."))]:
+        raise ValueError(f"input lacks required columns: {', '.join(missing)}")
+
+
 def scan_day(spark: SparkSession, path: str, day: str, fields=None) -> DataFrame:
     """Sessions of one local date (``yyyyMMdd``)."""
     return read_sessions(spark, path, fields, day, day)

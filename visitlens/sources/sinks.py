@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +44,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create or replace a managed table from ``df`` and return the stored table.
+    """Create or replace table ``name`` from ``df`` and return the stored table.
 
-    Reading the stored table back cuts the lineage, so later steps never recompute it.
+    Each version has a folder of its own in the warehouse, which the catalog entry names, so an
+    application whose catalog doesn't know an earlier version's folder can replace the table.
+    Earlier folders stay for whoever keeps the warehouse. Reading the stored table back cuts
+    the lineage.
     """
-    w = df.write.mode("overwrite").format("parquet")
+    folder = f"{df.sparkSession.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    w = df.write.mode("overwrite").format("parquet").option("path", folder)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
