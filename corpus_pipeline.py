@@ -55,11 +55,10 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str, ranks: str | Non
     ``ranks`` defaults to the multilingual ranks in the folder ``TOKENIZER_DIR`` names.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select(F.struct("*").alias("doc"), byte_bpe.encode(F.col("text"), ranks).alias("token_ids"))
-    decoded = encoded.withColumn("text", byte_bpe.decode(F.col("token_ids"), ranks).cast("string"))
-    return decoded.select(
-        *[(F.col("text") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns],
-        "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"))
+    both = docs.select(F.struct("*").alias("doc"), byte_bpe.round_trip(F.col("text"), ranks).alias("r"))
+    return both.select(
+        *[(F.col("r.decoded").cast("string") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns],
+        F.col("r.ids").alias("token_ids"), (F.octet_length("r.ids") / 4).cast("long").alias("n_tokens"))
 
 
 STAGES = [

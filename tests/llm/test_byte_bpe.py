@@ -19,8 +19,10 @@ def library():
 
 
 def test_ids_and_round_trip(docs, corpus, library):
-    both = docs.select("doc_id", byte_bpe.encode(F.col("text"), PATH).alias("ids"))
-    for r in both.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), PATH).alias("back")).collect():
+    one = docs.select("doc_id", byte_bpe.encode(F.col("text"), PATH).alias("ids"))
+    one = one.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), PATH).alias("back"))
+    both = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), PATH).alias("r")).selectExpr("doc_id", "r.ids", "r.decoded AS back")
+    for r in one.union(both).collect():
         text = corpus[r.doc_id] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert r.back.decode() == text

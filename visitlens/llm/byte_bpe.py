@@ -19,7 +19,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CUT = 1 << 20
 GAP = regex.compile(r"(?<=\S)\s")
 #: Encoded pre-tokens that a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Positions of one rank that are worth array operations.
 TOGETHER = 60
 
@@ -249,3 +249,19 @@ def decode(ids: Column, ranks: str) -> Column:
         return pa.array([tokenizer.decode(x.as_py() or b"") for x in packed], pa.binary())
 
     return run.asNondeterministic()(ids)
+
+
+def round_trip(text: Column, ranks: str) -> Column:
+    """A record of ``ids``, as ``encode`` gives them, and ``decoded``, the bytes they stand for.
+
+    One worker does both, so the tokenizer is in memory once and ids aren't sent back to it.
+    """
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def run(texts: pa.Array) -> pa.Array:
+        tokenizer = load(ranks)
+        ids = pa.array(tokenizer.encode(t.as_py() or "" for t in texts), pa.binary())
+        decoded = pa.array((tokenizer.decode(x.as_py()) for x in ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return run.asNondeterministic()(text)

@@ -52,9 +52,8 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str | None =
     ``ranks`` defaults to the multilingual ranks in the folder ``TOKENIZER_DIR`` names.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = read_texts(spark, data_dir).select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    both = ids.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("decoded"))
-    return both.select(
+    both = read_texts(spark, data_dir).select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("r"))
+    return both.select("doc_id", "r.*").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         sha256(F.col("ids")).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"))
 
