@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from visitlens.plans import analysis, evaluation, exports, features, models, preparation, reports, tuning
+from visitlens.plans import analysis, evaluation, exports, features, journeys, models, preparation, reports, tuning
 from visitlens.streaming import daily_kpis
 
-MODULES = (reports, features, evaluation, exports, models, analysis, tuning, preparation)
+MODULES = (reports, journeys, features, evaluation, exports, models, analysis, tuning, preparation)
 
 
 def jobs() -> dict:
