@@ -199,3 +199,34 @@ def forecast_by_key(series: DataFrame, keys: list[str], start: str, end: str, ho
     data = series.select(*keys, "day", "value") if keys else series.select(F.lit(0).alias("_all"), "day", "value")
     g = data.groupBy(*(keys or ["_all"]))
     return g.applyInPandas(forecast, fc_schema), g.applyInPandas(report, rep_schema)
+
+
+def backtest(series: DataFrame, start: str, origins: list[str], horizon: int = 30) -> DataFrame:
+    """Forecasts made at each of the days ``origins``, against the ``horizon`` days from it on.
+
+    ``series`` has ``day`` (date) and ``value``; days without a row count as 0. Order and
+    parameters are fitted anew from the days before the origin. The baseline forecasts the
+    mean of those days. Origins are compared in separate tasks, each with one value per day.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        origin = pdf["origin"].iloc[0]
+        y = _series_frame(pdf, start, pd.Timestamp(origin) + pd.Timedelta(days=horizon - 1))
+        past, actual = y[:-horizon], y[-horizon:]
+        values, se = forecast_series(past, fit_series(past), horizon)
+        inside = (actual >= values - Z80 * se) & (actual <= values + Z80 * se)
+        return pd.DataFrame([{
+            "origin": origin, "actual_total": actual.sum(), "forecast_total": values.sum(),
+            "mean_absolute_error": np.abs(actual - values).mean(), "interval_coverage": inside.mean(),
+            "baseline_absolute_error": np.abs(actual - past.mean()).mean()}])
+
+    days = series.groupBy("day").agg(F.sum("value").alias("value"))
+    every = F.array(*[F.to_date(F.lit(o)) for o in origins])
+    first = series.sparkSession.range(1).select(F.to_date(F.lit(start), "yyyyMMdd").alias("day"), F.lit(0.0).alias("value"))
+    rows = days.union(first).select("day", "value", F.explode(every).alias("origin"))  # an empty series has rows too
+    return rows.where(F.col("day") < F.date_add("origin", horizon)).groupBy("origin").applyInPandas(
+        compare, "origin date, actual_total double, forecast_total double, mean_absolute_error double, "
+                 "interval_coverage double, baseline_absolute_error double")

@@ -54,11 +54,12 @@ class Recommender:
                                                      e["s"].alias("predicted_interaction_count_confidence")))
             .alias("top_5_recommendations"))
 
-    def score_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Model confidence for given (user, item) pairs; unknown ids are dropped."""
+    def score_pairs(self, pairs: DataFrame, *keep: str) -> DataFrame:
+        """Model confidence for given (user, item) pairs, with the columns ``keep``; unknown ids are dropped."""
+        columns = [self.user, self.item, *keep]
         coded = self._with_codes(pairs)
-        return (self.model.transform(coded.select(self.user, self.item, F.col("_u").cast("int"), F.col("_i").cast("int")))
-                .select(self.user, self.item, F.col("prediction").cast("double")
+        return (self.model.transform(coded.select(*columns, F.col("_u").cast("int"), F.col("_i").cast("int")))
+                .select(*columns, F.col("prediction").cast("double")
                         .alias("predicted_interaction_count_confidence")))
 
     def ranking_metrics(self, k: int = 5) -> dict[str, float | None]:

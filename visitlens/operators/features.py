@@ -252,6 +252,27 @@ def session_flags(s: DataFrame) -> DataFrame:
     return s.select("fullVisitorId", "visitId", *session_flag_columns())
 
 
+def fill_from_same_day(s: DataFrame) -> DataFrame:
+    """Sessions with the gaps in their totals and categories filled from the same date.
+
+    Transactions and bounces become 0, pageviews and visits the date's median, and categories
+    its most frequent value, the smallest of equal ones. A date without a value keeps NULL.
+    The figures are one row per date, so the join is small on that side.
+    """
+    medians = {"pageviews": "totals.pageviews", "visits": "totals.visits"}
+    modes = {"deviceCategory": "device.deviceCategory", "medium": "trafficSource.medium", "country": "geoNetwork.country"}
+    by_day = s.groupBy("date").agg(
+        *[F.median(c).alias(f"_{n}") for n, c in medians.items()], *[F.mode(c, True).alias(f"_{n}") for n, c in modes.items()])
+    filled = {n: F.coalesce(F.col(c), F.col(f"_{n}")).alias(n) for n, c in {**medians, **modes}.items()}
+    zero = lambda n: F.coalesce(f"totals.{n}", F.lit(0)).alias(n)
+    return s.join(by_day, "date").select(
+        "fullVisitorId", "visitId", "date",
+        F.struct(filled["visits"], filled["pageviews"], "totals.timeOnSite", zero("bounces"), zero("transactions"),
+                 "totals.transactionRevenue").alias("totals"),
+        F.struct(filled["medium"]).alias("trafficSource"), F.struct(filled["deviceCategory"]).alias("device"),
+        F.struct(filled["country"]).alias("geoNetwork"))
+
+
 def visitor_hit_features(hits: DataFrame) -> DataFrame:
     """Per visitor with hits: hit counts and times, entrances, exits, distinct events,
     transactions and products, and hit revenue in millionths (0 when none)."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.columns import yyyymmdd_to_date
 from visitlens.ml.clustering import Segmentation, kmeans_on_prepared
-from visitlens.ml.forecasting import forecast_by_key
+from visitlens.ml.forecasting import backtest, forecast_by_key
 from visitlens.ml.recommend import Recommender
 from visitlens.operators import metrics as M
 from visitlens.plans import features as PF
@@ -99,6 +99,20 @@ def ranking_metrics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return _ranking_frame(spark, Recommender(inter, "fullVisitorId", "item_id", "interaction_count"), k)
 
 
+def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the July recommender fits each purchase: its score of every buyer and bought item.
+
+    1 stands for a bought item. The mean squared error is stored as table ``score_pairs_error``.
+    """
+    inter = PF.user_item_interactions_of(spark, data_dir)
+    rec = Recommender(inter, "fullVisitorId", "item_id", "interaction_count")
+    score = F.col("predicted_interaction_count_confidence")
+    out = rec.score_pairs(inter, "interaction_count").select(
+        F.col("fullVisitorId").alias("user_id"), "item_id", "interaction_count", score, ((1 - score) * (1 - score)).alias("squared_error"))
+    save_table(out.agg(F.avg("squared_error").alias("mean_squared_error")), "score_pairs_error")
+    return out
+
+
 def _daily_series(spark, data_dir, keys: dict, start=YEAR[0], end=YEAR[1]) -> DataFrame:
     fields = ["totals.transactionRevenue", *keys.values()]
     s = PF.sessions(spark, data_dir, fields, start, end)
@@ -126,6 +140,12 @@ def revenue_forecast_by_device(spark: SparkSession, data_dir: str, horizon: int
     return fc.drop("confidence_level").orderBy("device_type", "forecast_timestamp")
 
 
+def revenue_forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """How good the revenue forecast would have been at the start of each month of 2017, beside a plain mean."""
+    origins = [f"2017-{month:02d}-01" for month in range(1, 8)]
+    return backtest(_daily_series(spark, data_dir, {}), YEAR[0], origins, horizon).orderBy("origin")
+
+
 def customer_value_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value classification, value clusters and the revenue forecast, summarized as
     ``part, name, metric, value`` rows (the parts' own tables are stored as well)."""
@@ -154,7 +174,9 @@ JOBS = (
     "value_clusters",
     "product_recommendations",
     "ranking_metrics",
+    "score_pairs",
     "revenue_forecast",
     "revenue_forecast_by_device",
+    "revenue_forecast_backtest",
     "customer_value_analysis",
 )

@@ -248,6 +248,65 @@ def sales_table(spark, data_dir, start=PF.YEAR[0], end=PF.YEAR[1]) -> DataFrame:
         F.coalesce(F.col("totals.transactions"), F.lit(0)).cast("double").alias("totals_transactions"))
 
 
+def sales_model_matrix(spark: SparkSession, data_dir: str, label: str = "totals_transactions", features=tuple(SALES_FEATURES),
+                       exclude=(), out_dir: str | None = None) -> DataFrame:
+    """Training rows for sales regression from session totals alone, also written as CSV with a header.
+
+    Gaps are filled from the sessions of the same date. The result has the session's key,
+    ``label`` and those of ``features`` not in ``exclude``; a column that doesn't exist is named.
+    """
+    from visitlens.operators import features as FT
+    from visitlens.operators.cleaning import require_columns
+    from visitlens.sources.sinks import write_csv
+
+    fields = sorted({"fullVisitorId", "visitId", *PF.FLAG_FIELDS, "totals.visits", "totals.transactions", "totals.transactionRevenue"})
+    require_fields(spark, table_path(data_dir, "web_sessions"), ["date", *fields])
+    table = FT.fill_from_same_day(PF.sessions(spark, data_dir, fields, *PF.YEAR)).select(
+        session_key().alias("session_id"), F.col("totals.transactions").alias("totals_transactions"),
+        *FT.session_flag_columns(), *FT.ratio_columns("totals"))
+    wanted = ["session_id", label, *[f for f in features if f not in exclude]]
+    require_columns(table, wanted)
+    out = table.select(*wanted)
+    write_csv(out, os.path.join(_out(spark, out_dir, "sales_model_matrix"), "csv"))
+    return out
+
+
+SALES_MODEL_MATRIX_SQL = """
+WITH s AS (
+  SELECT fullVisitorId || visitId AS session_id, date, strptime(date, '%Y%m%d') AS day, totals.pageviews AS pageviews, totals.visits AS visits,
+         coalesce(totals.bounces, 0) AS bounces, coalesce(totals.transactions, 0) AS transactions, device.deviceCategory AS device,
+         trafficSource.medium AS medium, geoNetwork.country AS country
+  FROM web_sessions WHERE date BETWEEN '20160801' AND '20170731'
+),
+value AS (
+  SELECT date, 'device' AS kind, device AS v FROM s UNION ALL SELECT date, 'medium', medium FROM s UNION ALL SELECT date, 'country', country FROM s
+),
+ranked AS (
+  SELECT date, kind, v, row_number() OVER (PARTITION BY date, kind ORDER BY count(*) DESC, v) AS place
+  FROM value WHERE v IS NOT NULL GROUP BY date, kind, v
+),
+day AS (
+  SELECT date, max(v) FILTER (kind = 'device') AS device, max(v) FILTER (kind = 'medium') AS medium, max(v) FILTER (kind = 'country') AS country
+  FROM ranked WHERE place = 1 GROUP BY date
+),
+middle AS (SELECT date, median(pageviews) AS pageviews, median(visits) AS visits FROM s GROUP BY date),
+f AS (
+  SELECT session_id, s.day, bounces, transactions, coalesce(s.pageviews, m.pageviews)::DOUBLE AS pageviews,
+         coalesce(s.visits, m.visits)::DOUBLE AS visits, coalesce(s.device, d.device) AS device,
+         coalesce(s.medium, d.medium) AS medium, coalesce(s.country, d.country) AS country
+  FROM s LEFT JOIN day d ON d.date = s.date LEFT JOIN middle m ON m.date = s.date
+)
+SELECT session_id, transactions AS totals_transactions, pageviews AS pageviews_per_session, (bounces > 0)::BIGINT AS is_bounce,
+       coalesce(device = 'mobile', false)::BIGINT AS is_mobile, coalesce(device = 'tablet', false)::BIGINT AS is_tablet,
+       coalesce(device = 'desktop', false)::BIGINT AS is_desktop, coalesce(medium = 'organic', false)::BIGINT AS is_organic_search,
+       coalesce(medium = 'cpc', false)::BIGINT AS is_paid_search, coalesce(medium = 'referral', false)::BIGINT AS is_referral,
+       coalesce(country = 'United States', false)::BIGINT AS is_us,
+       pageviews / if(visits = 0, 1, visits) AS avg_pageviews_per_session, transactions / if(visits = 0, 1, visits) AS conversion_rate,
+       isodow(day) - 1 AS day_of_week, (isodow(day) > 5)::BIGINT AS is_weekend, month(day) AS month, quarter(day) AS quarter
+FROM f
+"""
+
+
 def sales_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A 100-tree forest predicting transactions per session from fifteen engineered features.
 
@@ -285,5 +344,6 @@ JOBS = (
     "high_value_prediction",
     "campaign_optimization",
     "score_campaign_scenarios",
+    "sales_model_matrix",
     "sales_regression",
 )
