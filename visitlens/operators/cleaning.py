@@ -89,20 +89,23 @@ def _json_valid(text, is_array: bool):
     return F.from_json(text, kind, STRICT_JSON).isNotNull() & (F.coalesce(F.size(inside), F.lit(0)) == 1)
 
 
+def json_values(exports: DataFrame, keep: list[str]) -> DataFrame:
+    """The JSON columns below each other: the columns ``keep``, ``column_name``, ``value`` and
+    whether it is ``valid`` JSON of the expected kind (false for NULL)."""
+    return exports.select(*keep, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
+                 F.coalesce(_json_valid(F.col(c), isinstance(kind, T.ArrayType)), F.lit(False)).alias("valid"))
+        for c, kind in sorted(EXPORT_JSON_COLUMNS.items())
+    ])))
+
+
 def export_parse_audit(exports: DataFrame) -> DataFrame:
     """Per export date and JSON column: rows, NULL values and non-NULL values that are not
     valid JSON of the expected kind (an object, or an array for ``hits``)."""
-    cols = [("device", False), ("geoNetwork", False), ("hits", True), ("totals", False), ("trafficSource", False)]
-    stacked = exports.select("date", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(arr).alias("is_array"))
-        for c, arr in cols
-    ])))
-    valid = F.when(F.col("is_array"), _json_valid(F.col("value"), True)).otherwise(
-        _json_valid(F.col("value"), False))
-    return (stacked.groupBy("date", "column_name")
+    return (json_values(exports, ["date"]).groupBy("date", "column_name")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("value").isNull()).alias("null_values"),
-                 F.count_if(F.col("value").isNotNull() & ~F.coalesce(valid, F.lit(False))).alias("bad_values"))
+                 F.count_if(F.col("value").isNotNull() & ~F.col("valid")).alias("bad_values"))
             .orderBy("date", "column_name"))
 
 
