@@ -119,8 +119,10 @@ def order_statistics_many(df: DataFrame, wanted: dict, *, collect_limit: int = C
             limit = collect_limit * len(ready)
             pairs = (x.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
                      .select("e.k", "e.v").groupBy("k", "v").count().orderBy("k", "v").limit(limit + 1).collect())
-            if len(pairs) > limit:
-                raise RuntimeError("too many distinct values in the final selection range")
+            if len(pairs) > limit:  # the estimate was too low: narrow these brackets further
+                for k in ready:
+                    state[k]["nd"] = state[k]["cnt"]
+                ready, pairs = [], []
             by_key: dict[int, list] = {}
             for p in pairs:
                 by_key.setdefault(p["k"], []).append(p)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from visitlens import schema as S
 from visitlens.functions import stats
 from visitlens.functions.columns import hash_bucket, session_key, yyyymmdd_to_date
+from visitlens.session import materialize
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -380,7 +381,7 @@ def clean_sessions(s: DataFrame, encode: bool = True) -> tuple[DataFrame, DataFr
     Ids and the date are never scaled or encoded.
     """
     hits = extract_hits(s)
-    flat = coerce_types(flatten_sessions(s.drop("hits")))
+    flat = materialize(coerce_types(flatten_sessions(s.drop("hits"))))  # every later step reads it
     flat = drop_empty_columns(flat)
     flat = flat.fillna(0, subset=[c for c in ZERO_WHEN_NULL if c in flat.columns])
     num = [f.name for f in flat.schema.fields if type_class(f.dataType) == "numeric" and f.name not in ID_COLUMNS]
@@ -398,7 +399,7 @@ def clean_and_engineer(s: DataFrame, strategy: str = "mean") -> DataFrame:
     from visitlens.operators.features import calendar_features
 
     flat = flatten_sessions(s).withColumn("session_id", session_key())
-    flat = drop_complex_columns(flat)
+    flat = materialize(drop_complex_columns(flat))  # every later step reads it
     flat = drop_empty_columns(flat)
     flat = flat.fillna(0, subset=[c for c in ZERO_WHEN_NULL if c in flat.columns])
     flat = narrow_types(flat)

@@ -315,8 +315,14 @@ def ratio_columns(variant: str = "hits") -> list:
 
 
 def with_visitor_hits(s: DataFrame, visitors: DataFrame, cols=("num_transactions", "total_revenue")) -> DataFrame:
-    """Session rows left-joined to their visitor's hit features."""
-    return s.join(visitors.select("fullVisitorId", *cols), "fullVisitorId", "left")
+    """Session rows left-joined to their visitor's hit features.
+
+    ``visitors`` is an aggregate that already lies by visitor. Joined on the id itself, it would
+    keep that layout, and adaptive execution can't divide one visitor's sessions then. The
+    key is therefore an expression, which makes Spark shuffle this narrow table once more.
+    """
+    found = visitors.select(F.concat("fullVisitorId", F.lit("")).alias("_visitor"), *cols)
+    return s.join(found, s["fullVisitorId"] == found["_visitor"], "left").drop("_visitor")
 
 
 def ratio_features(s: DataFrame, visitors: DataFrame | None = None, variant: str = "hits") -> DataFrame:

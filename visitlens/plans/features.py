@@ -581,8 +581,8 @@ FROM i
 
 def label_encode_categories(spark: SparkSession, data_dir: str, start: str = YEAR[0], end: str = YEAR[1]) -> DataFrame:
     """Imputed session categories as zero-based codes in sorted value order."""
-    imputed = materialize(impute_session_facts_of(spark, data_dir, start, end))
-    return C.label_encode_categories(imputed)
+    facts = materialize(session_facts_of(spark, data_dir, start, end).select("session_id", *C.FACT_CATEGORIES))
+    return C.label_encode_categories(C.impute_mode(facts, list(C.FACT_CATEGORIES)))
 
 
 def _code_table_sql(c: str) -> str:
