@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, SF, assert_matches_sql, duck
+from table_checks import ODD, SF, assert_matches_sql, duck
 from visitlens.operators import metrics as M
 from visitlens.plans import evaluation as P
 

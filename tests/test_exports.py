@@ -4,7 +4,7 @@ import json
 import os
 
 import pytest
-from conftest import ODD, SF, assert_matches_sql, rows_of
+from table_checks import ODD, SF, assert_matches_sql, rows_of
 from pyspark.sql import functions as F
 
 from visitlens import schema as S

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, SF, assert_matches_sql
+from table_checks import ODD, SF, assert_matches_sql
 from visitlens.plans import features as P
 
 CASES = [

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import ODD, SF, assert_matches_sql, rows_of
+from table_checks import ODD, SF, assert_matches_sql, rows_of
 
 from visitlens import schema as S
 from visitlens.plans import journeys

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import ODD, SF
+from table_checks import ODD, SF
 from pyspark.sql import functions as F
 
 from visitlens import schema as S

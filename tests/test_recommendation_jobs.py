@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import ODD
+from table_checks import ODD
 from visitlens.plans import analysis
 from visitlens.plans.features import user_item_interactions_of
 

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import ODD, SF, assert_matches_sql
+from table_checks import ODD, SF, assert_matches_sql
 from visitlens.plans import reports as P
 
 CASES = [
@@ -62,7 +62,7 @@ def test_user_flow_merges_copies(spark):
                                 "content_engagement", "event_engagement", "session_funnel"])
 def test_reports_do_not_depend_on_partitioning(spark, op):
     from pyspark.sql import functions as F
-    from conftest import rows_of
+    from table_checks import rows_of
     from visitlens.operators import reports as R
     from visitlens.sources.sessions import read_sessions
 

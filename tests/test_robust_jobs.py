@@ -5,7 +5,7 @@ import uuid
 
 import numpy as np
 import pytest
-from conftest import ODD, SF, assert_matches_sql
+from table_checks import ODD, SF, assert_matches_sql
 from pyspark.sql import functions as F
 
 from visitlens.ml import models as ML

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, rows_of
+from table_checks import ODD, rows_of
 from visitlens.operators import cleaning as C
 from visitlens.sources import sessions as SS
 from visitlens.sources import sinks as K

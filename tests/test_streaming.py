@@ -2,7 +2,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from conftest import ODD, assert_matches_sql, rows_of
+from table_checks import ODD, assert_matches_sql, rows_of
 from visitlens.streaming.daily_kpis import STREAMING_DAILY_KPIS_SQL, run_daily_kpis, streaming_daily_kpis
 
 
