@@ -55,6 +55,18 @@ def test_made_up_texts_with_many_repeats(spark, monkeypatch):
     check(spark, texts, 7, 20)
 
 
+def test_common_phrase_in_different_texts(spark, monkeypatch):
+    """A made-up phrase shorter than the window, in more texts than a block holds: only the two copies go."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    texts = [" ".join([*(word() for _ in range(4)), "the same phrase", *(word() for _ in range(4))]) for _ in range(40)]
+    monkeypatch.setattr(passages, "BLOCK", 3)
+    monkeypatch.setattr(byte_repeats, "BLOCK", 3)
+    monkeypatch.setattr(byte_repeats, "GRAM", 8)
+    assert check(spark, texts, 7, 30) == (0, 0)
+    assert check(spark, [*texts, texts[0]], 7, 30) == (22, 2 * len(texts[0]))
+
+
 def test_runs_hold_every_window_once():
     """Runs cut at the ends of parts still hold every window once."""
     rng = np.random.default_rng(3)

@@ -56,13 +56,18 @@ def suffix_ranks(s: np.ndarray) -> np.ndarray:
 
 
 def adjacent_repeats(symbols: np.ndarray, starts: np.ndarray, counts: np.ndarray, group: np.ndarray, window: int) -> np.ndarray:
-    """Sort the suffixes of a block's runs and mark windows equal to a neighbour's first bytes."""
+    """Sort the suffixes of each group's runs and mark windows equal to a neighbour's first bytes.
+
+    A run may stand in several groups. Only neighbours within a group are compared, so that it
+    never counts as a copy of itself.
+    """
     own = np.repeat(np.arange(len(starts)), counts)
     begin = np.cumsum(np.append(0, counts))
     at = np.arange(begin[-1]) - begin[own] + starts[own]
-    order = np.argsort(suffix_ranks(symbols.astype(np.int64) + 1)[at])
-    prefix = Hashes(symbols).of(at[order], at[order] + window)
-    same = prefix[1:] == prefix[:-1]
+    group = group[own]
+    order = np.argsort(group * len(symbols) + suffix_ranks(symbols.astype(np.int64) + 1)[at])
+    prefix, group = Hashes(symbols).of(at[order], at[order] + window), group[order]
+    same = (prefix[1:] == prefix[:-1]) & (group[1:] == group[:-1])
     marks = np.zeros(len(at), bool)
     marks[order] = np.append(same, False) | np.append(False, same)
     return marks
