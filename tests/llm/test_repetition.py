@@ -43,10 +43,16 @@ def test_measures(docs, corpus):
 
 
 def test_long_repeats_fail(spark):
-    """Made-up words: a clean text, one with a passage three times, one with a long passage twice."""
+    """Made-up words: a clean text, one with a passage three times, one with a long passage twice, some with a scattered sentence."""
     words = [f"w{i}" for i in range(400)]
     texts = [words, words[:300] + words[:50] * 2, words + words[:150]]
     df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "i int, text string")
     rows = df.select("i", repetition.quality(F.col("text")).alias("q")).orderBy("i").collect()
     assert [(r.q.n_covered_words, r.q.longest_repeat, r.q.kept) for r in rows] == [(0, 0, True), (150, 50, False), (300, 150, False)]
+    line, fill = [f"s{i}" for i in range(19)], iter(words)
+    for n in (10, 13, 19):
+        scattered = [w for _ in range(190 // n) for w in [*line[:n], *(next(fill) for _ in range(n + 2))]]
+        fill = iter(words)
+        q = spark.createDataFrame([(" ".join(scattered),)], "text string").select(repetition.quality(F.col("text")).alias("q")).first().q
+        assert (q.base_failed, q.longest_repeat, q.kept) == (False, n, False)
     assert df.limit(0).select(repetition.quality(F.col("text"))).count() == 0

@@ -107,7 +107,7 @@ def _measure(texts: list[str], min_repeat: int) -> list[np.ndarray]:
             in_text(covered(longest, 3)), in_text(covered(longest, min_repeat)), top]
 
 
-def quality(text: Column, min_words: int = 50, max_repeat_words: float = 0.5, min_repeat: int = 20,
+def quality(text: Column, min_words: int = 50, max_repeat_words: float = 0.5, min_repeat: int = 10,
             max_covered: float = 0.3, max_longest: float = 0.2) -> Column:
     """A record of measures of a text and whether it passes the rules.
 
