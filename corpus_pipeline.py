@@ -33,13 +33,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group, and one of equal rows.
-
-    Documents without an id stay, as no group can name them.
-    """
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    copies = groups.where("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
+    """Keeps one row of each near-duplicate group: the smallest id, or one without an id if none has any."""
+    return simhash.one_of_each_group(docs, shingle=4, max_bits=4)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,9 +25,20 @@ def test_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(1, text, None, None, None, "x"), (1, text, None, None, None, "x"), (2, text, "en", "s", 1, None),
-            (None, text + " z", None, None, 5, "y"), (3, None, None, None, None, None), (4, "", None, None, 0, "")]
+            (None, text + " z", None, None, 5, "y"), (None, text.replace("w", "v"), None, None, 5, "y"),
+            (3, None, None, None, None, None), (4, "", None, None, 0, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, candidates string")
     for table, want in ((docs, [None, 1]), (docs.limit(0), [])):
         for name, stage in corpus_pipeline.STAGES:
             table = stage(spark, table, folder)
         assert sorted((r.doc_id for r in table.collect()), key=str) == sorted(want, key=str)
+
+
+def test_near_duplicates_are_decided_per_row(spark):
+    """Made-up rows: an id that a copy and another text share, and copies without an id."""
+    text = lambda letter: " ".join(f"{letter}{i}" for i in range(80))
+    rows = [(1, text("a"), "en"), (2, text("a"), "en"), (2, text("b"), "en"), (None, text("b"), "en"), (None, text("c"), "en"),
+            (None, text("c"), "en"), (None, text("c"), "de"), (3, text("d"), "en"), (3, text("d"), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in left) == [("a", 1), ("b", 2), ("c", None), ("d", 3)]

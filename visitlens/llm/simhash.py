@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from visitlens.llm.components import connected_components
 from visitlens.llm.tables import deal_in_blocks, stored, whole_groups
@@ -41,16 +42,18 @@ def fingerprint(text: bytes | None, shingle: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long with the 64 bits) of every document."""
+def fingerprints(docs: DataFrame, shingle: int = 4, *more: Column) -> DataFrame:
+    """``doc_id``, the columns ``more`` and ``fingerprint`` (a long with the 64 bits) of every document."""
+    rows = docs.select(F.col("doc_id").cast("long"), *more, F.col("text").cast("binary").alias("text"))
+    names = [*rows.columns[:-1], "fingerprint"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            *keys, texts = batch.columns
+            found = np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64)
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(found.view(np.int64))], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "doc_id long, fingerprint long")
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())]))
 
 
 def chain_masks(max_bits: int) -> list[int]:
@@ -140,6 +143,13 @@ def near_links(prints: DataFrame, max_bits: int = 4, block: int = 20_000) -> Dat
     return dealt.mapInArrow(_bucket_links(max_bits), "a long, b long")
 
 
+def _with_component(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Distinct fingerprints with ``component``, the smallest one that links lead to."""
+    links = near_links(prints.select("fingerprint", F.col("fingerprint").alias("id")), max_bits)
+    parts = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
+    return prints.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -153,9 +163,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     """
     found = stored(fingerprints(docs, shingle), "fingerprints")
     prints = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    links = near_links(prints.select("fingerprint", F.col("fingerprint").alias("id")), max_bits)
-    parts = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-    grouped = prints.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    grouped = _with_component(prints, max_bits)
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     named = stored(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint-groups")
     return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of each group of ``near_duplicates``, with all its columns.
+
+    The smallest ``doc_id`` stays, a row without one only if the whole group has none. Rows are
+    told apart by id and content, so an id that different texts share removes neither.
+    """
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    prints = fingerprints(docs, shingle, row).groupBy("fingerprint").agg(first.alias("first"))
+    groups = _with_component(stored(prints, "distinct-fingerprints"), max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    kept = groups.select(F.coalesce("first.doc_id", F.lit(-1)).alias("id"), "first.row")
+    rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), row)
+    return rows.join(kept, ["id", "row"], "left_semi").select("doc.*").distinct()
