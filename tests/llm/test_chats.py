@@ -45,3 +45,11 @@ def test_made_up_snapshots(spark):
     assert got == brute(rows)
     assert set(got) == {3, 5, 6, 7, 8, 9, 10, 11} and got[3][1] == 2
     assert format_conversations(df.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation(spark):
+    """Invented turns: those without an id go on like a named conversation, which stays."""
+    rows = [(1, 0, "user", "Hi", 0), (1, 1, "assistant", "Hello", 0), (2, 0, "user", "Bye", 0)]
+    loose = [(None, *r[1:]) for r in rows[:2]] + [(None, 2, "user", "More", 0)]
+    got = result(format_conversations(spark.createDataFrame(rows + loose, SCHEMA)))
+    assert got == brute(rows) and set(got) == {1, 2}

@@ -13,9 +13,9 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
 
     The hash takes in place, role and text of one turn after the other, so two conversations
     share it up to a turn exactly if they are equal so far. Turns that repeat number, role
-    and text are one turn; NULL turn numbers come first.
+    and text are one turn; NULL turn numbers come first. Turns without a ``conv_id`` are left out.
     """
-    distinct = turns.select("conv_id", "turn", "role", "text").distinct()
+    distinct = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text").distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     placed = distinct.withColumn("n", F.row_number().over(order))
     part = lambda seed: F.bit_xor(F.xxhash64(
@@ -31,7 +31,8 @@ def format_conversations(turns: DataFrame, start: str = "<|im_start|>", end: str
     ones the smallest id stays. Returns ``conv_id``, ``n_turns``, ``n_copies`` (equal
     conversations, itself included) and ``text``, in which each turn stands between the
     markers after its role. A NULL role is 'unknown', a NULL text empty; other columns are
-    ignored and an empty table gives no rows.
+    ignored and an empty table gives no rows. Turns without a ``conv_id`` give no text, as
+    nothing tells which of them form a conversation, and have no effect on the others.
     """
     prefixes = stored(turn_prefixes(turns), "turn-prefixes")
     key = ["n", "h1", "h2"]
