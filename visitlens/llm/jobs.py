@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import (
-    byte_bpe, byte_repeats, chats, common_lines, contamination, credentials, passages, piece_counts, repetition, simhash,
+    byte_bpe, byte_repeats, chats, common_lines, contamination, credentials, passages, piece_counts, repetition, set_joins,
+    simhash, whitening,
 )
 from visitlens.sources.sessions import table_path
 
@@ -100,3 +101,16 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes left per document without strings of 400 or more bytes that stand elsewhere."""
     found = byte_repeats.remove_repeated_bytes(read_texts(spark, data_dir), window=400)
     return found.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading components of every embedding, uncorrelated and of unit variance."""
+    found = whitening.whiten(spark.read.parquet(table_path(data_dir, "embeddings")), components=4)
+    return found.select(
+        "row.vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that have 85 % of their runs of four words in common."""
+    found = set_joins.similar_sets(read_texts(spark, data_dir), size=4, percent=85)
+    return found.select("doc_id", F.col("n").alias("n_shingles"), "component_id")
