@@ -22,7 +22,7 @@ SLICE = 1 << 16
 #: Sets up to this size may count as small.
 SMALL = 24
 #: Sets that are scanned against each other in one piece, and bytes of text read at once.
-BLOCK, BYTES = 4_000, 1 << 24
+BLOCK, BYTES = 2_000, 1 << 24
 
 
 def word_runs(text: bytes | None, size: int = 4) -> np.ndarray:
@@ -142,14 +142,15 @@ def neighbourhoods(sets: DataFrame, percent: int, smallest: int) -> DataFrame:
 
     Runs are put in one order: those of the quarter that ``read_sets`` prefers, then the others, the
     rarest first in each. Partners have one in common among their first ``_prefix`` ones. So runs that
-    stand in one row alone need no further look, and common passages come last.
+    stand in one row alone need no further look, and common passages come last. Both sides of the
+    join that tells them apart grow with the texts, so neither is broadcast.
     """
     n, late = F.col("n"), (F.col("run") < 0) | (F.col("run") >= 1 << 62)
     first = (n - F.ceil(n * percent / 100) + 1).cast("long")
     rows = sets.where(F.col("runs").isNotNull() & (n >= smallest)).select("set", "n", "early", F.explode("runs").alias("run"))
     rows = rows.select("run", "set", (first - F.when(late, n).otherwise(F.col("early"))).cast("int").alias("room"))
     counts = rows.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1")
-    shared = rows.join(counts, "run").distinct().withColumn("late", late)
+    shared = rows.join(counts.hint("merge"), "run").distinct().withColumn("late", late)
     part = Window.partitionBy("set", "late")
     place = F.row_number().over(part.orderBy("rows", "run")) - F.count("*").over(part)
     firsts = stored(shared.withColumn("place", place).where("place <= room").select("run", "set"), "first-runs")
