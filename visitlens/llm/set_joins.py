@@ -198,7 +198,7 @@ def large_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, small
     """
     near = neighbourhoods(sets, percent, smallest)
     one = stored(sets.join(near, "set").groupBy("set", "near").agg(F.min("content").alias("content")), "near-sets")
-    texts = docs.select(F.xxhash64("text").alias("content"), F.col("text").cast("binary").alias("text")).join(one, "content")
+    texts = docs.select(F.xxhash64("text").alias("content"), F.col("text").cast("binary").alias("text")).join(one.hint("merge"), "content")
     texts = stored(texts.groupBy("near", "set").agg(F.min("text").alias("text")), "near-texts")
     keys = ["near", "low", "high"]
 
