@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from visitlens import schema as S
 from visitlens.functions import stats
 from visitlens.functions.columns import hash_bucket, session_key, yyyymmdd_to_date
+from visitlens.functions.ordering import with_position
 from visitlens.session import materialize
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -270,11 +271,7 @@ def dense_codes(values: DataFrame, col: str, keep_null: bool = False) -> DataFra
     distinct = values.select(col).distinct()
     if not keep_null:
         distinct = distinct.where(F.col(col).isNotNull())
-    distinct = distinct.orderBy(F.col(col).asc_nulls_last())
-    spark = values.sparkSession
-    indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1]))
-    schema = T.StructType([distinct.schema[col], T.StructField("code", T.LongType(), False)])
-    return spark.createDataFrame(indexed, schema)
+    return with_position(distinct, F.col(col).asc_nulls_last(), name="code")
 
 
 def dense_codes_many(df: DataFrame, cols: list[str]) -> dict[str, DataFrame]:
@@ -287,10 +284,8 @@ def dense_codes_many(df: DataFrame, cols: list[str]) -> dict[str, DataFrame]:
 
     stacked = (df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("string").alias("v"))
                                              for i, c in enumerate(cols)])).alias("e"))
-               .select("e.c", "e.v").where(F.col("v").isNotNull()).distinct().orderBy("c", "v"))
-    indexed = stacked.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1]))
-    spark = df.sparkSession
-    codes = materialize(spark.createDataFrame(indexed, "c int, v string, idx long"))
+               .select("e.c", "e.v").where(F.col("v").isNotNull()).distinct())
+    codes = materialize(with_position(stacked, "c", "v", name="idx"))
     bounds = {r["c"]: r["lo"] for r in codes.groupBy("c").agg(F.min("idx").alias("lo")).collect()}
     out = {}
     for i, c in enumerate(cols):

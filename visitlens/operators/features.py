@@ -273,19 +273,46 @@ def fill_from_same_day(s: DataFrame) -> DataFrame:
         F.struct(filled["country"]).alias("geoNetwork"))
 
 
-def visitor_hit_features(hits: DataFrame) -> DataFrame:
+#: Feature columns that count distinct values, with the hit field that holds these.
+DISTINCT_HIT_VALUES = {
+    "num_unique_events": "hits.eventInfo.eventCategory",
+    "num_transactions": "hits.transaction.transactionId",
+    "num_unique_products_viewed": "hits.item.productName",
+}
+
+
+def visitor_hit_features(s: DataFrame) -> DataFrame:
     """Per visitor with hits: hit counts and times, entrances, exits, distinct events,
-    transactions and products, and hit revenue in millionths (0 when none)."""
-    return hits.groupBy("fullVisitorId").agg(
-        F.count("time").alias("total_hits"),
-        F.avg("time").alias("avg_time_per_hit"),
-        F.max("time").alias("max_time_per_hit"),
-        F.count_if("isEntrance").alias("num_entrance_pages"),
-        F.count_if("isExit").alias("num_exit_pages"),
-        F.count_distinct("eventInfo_eventCategory").alias("num_unique_events"),
-        F.count_distinct("transaction_transactionId").alias("num_transactions"),
-        F.coalesce(F.sum("transaction_transactionRevenue"), F.lit(0)).cast("bigint").alias("total_revenue"),
-        F.count_distinct("item_productName").alias("num_unique_products_viewed"),
+    transactions and products, and hit revenue in millionths (0 when none).
+
+    Every session first adds up its own hits and keeps each value once. Only these values become
+    rows, which are counted by visitor and value, so hits are never multiplied or shuffled.
+    """
+    known = lambda field: F.filter(F.col(field), lambda x: x.isNotNull())
+    total = lambda field: F.aggregate(known(field), F.lit(0).cast("long"), lambda a, x: a + x)
+    true = lambda field: F.size(F.filter(F.col(field), lambda x: x)).cast("long")
+    tagged = [F.transform(F.array_distinct(known(field)), lambda v: F.struct(F.lit(name).alias("kind"), v.alias("value")))
+              for name, field in DISTINCT_HIT_VALUES.items()]
+    itself = F.array(F.struct(F.lit("").alias("kind"), F.lit(None).cast("string").alias("value")))
+    rows = s.where(F.size("hits") > 0).select(
+        "fullVisitorId", F.size(known("hits.time")).cast("long").alias("times"), total("hits.time").alias("time"),
+        F.array_max("hits.time").alias("longest"), true("hits.isEntrance").alias("entrances"), true("hits.isExit").alias("exits"),
+        total("hits.transaction.transactionRevenue").alias("revenue"), F.explode(F.concat(itself, *tagged)).alias("e"))
+    own = lambda c: F.when(F.col("e.kind") == "", F.col(c))
+    sums = ("times", "time", "entrances", "exits", "revenue")
+    once = rows.groupBy("fullVisitorId", "e.kind", "e.value").agg(
+        *[F.sum(own(c)).alias(c) for c in sums], F.max(own("longest")).alias("longest"))
+    count = lambda name: F.count_if(F.col("kind") == name).alias(name)
+    return once.groupBy("fullVisitorId").agg(
+        F.sum("times").alias("total_hits"),
+        F.try_divide(F.sum("time").cast("double"), F.sum("times")).alias("avg_time_per_hit"),
+        F.max("longest").alias("max_time_per_hit"),
+        F.sum("entrances").alias("num_entrance_pages"),
+        F.sum("exits").alias("num_exit_pages"),
+        count("num_unique_events"),
+        count("num_transactions"),
+        F.sum("revenue").alias("total_revenue"),
+        count("num_unique_products_viewed"),
     )
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions import stats
+from visitlens.functions.ordering import before_each_part, in_ranges
 
 CLASSIFICATION_COLUMNS = "precision double, recall double, accuracy double, f1_score double, roc_auc double, " \
                          "log_loss double"
 REGRESSION_COLUMNS = ("mean_absolute_error double, mean_squared_error double, root_mean_squared_error double, "
                       "mean_squared_log_error double, median_absolute_error double, r2_score double, "
                       "explained_variance double")
-AUC_BINS = 1024
 MAX_CENTROIDS = 10_000
 
 
@@ -32,33 +32,20 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> fl
     """Exact ROC AUC: the chance a random positive scores above a random negative, ties half.
 
     Rows are reduced to distinct scores with positive and negative counts. Negatives ranked
-    below each score come from a two-level prefix sum: totals of a fixed number of equal-width
-    score bins (a small table) plus a running sum inside each bin, so no single task orders
-    all scores.
+    below each score come from a two-level prefix sum: totals of ranges that hold about equally many
+    scores, plus a running sum inside each, so no single task orders all scores.
     """
     y = F.col(label).cast("long")
     d = (scored.select(F.col(score).cast("double").alias("s"), y.alias("y")).where("s IS NOT NULL AND y IS NOT NULL")
          .groupBy("s").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg")))
-    head = d.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.min("s").alias("lo"), F.max("s").alias("hi")).first()
-    P, N = head["P"], head["N"]
-    if not P or not N:
-        return None
-    lo, hi = head["lo"], head["hi"]
-    if hi == lo:
-        return 0.5
-    width = (hi - lo) / AUC_BINS
-    b = F.least(F.floor((F.col("s") - F.lit(lo)) / F.lit(width)), F.lit(AUC_BINS - 1)).cast("int")
-    d = d.withColumn("bin", b)
-    per_bin = {r["bin"]: r["n"] for r in d.groupBy("bin").agg(F.sum("neg").alias("n")).collect()}
-    before, run = [], 0
-    for i in range(AUC_BINS):
-        before.append(run)
-        run += per_bin.get(i, 0)
-    w = Window.partitionBy("bin").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.element_at(F.array(*[F.lit(v) for v in before]),
-                                                                      F.col("bin") + 1)
-    num = d.select((F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("u")).agg(F.sum("u")).first()[0]
-    return float(num) / (float(P) * float(N))
+    placed = in_ranges(d, "s")
+    earlier = before_each_part(placed, F.sum("neg"))
+    w = Window.partitionBy("_part").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.col("_before")
+    u = placed.join(F.broadcast(earlier), "_part").select("pos", "neg", (F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("u"))
+    row = u.agg(F.sum("u").alias("u"), F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
+    placed.unpersist()
+    return float(row["u"]) / (float(row["P"]) * float(row["N"])) if row["P"] and row["N"] else None
 
 
 def classification_metrics(scored: DataFrame, label: str = "label", score: str = "score",

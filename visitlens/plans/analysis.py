@@ -117,8 +117,12 @@ def _daily_series(spark, data_dir, keys: dict, start=YEAR[0], end=YEAR[1]) -> Da
     fields = ["totals.transactionRevenue", *keys.values()]
     s = PF.sessions(spark, data_dir, fields, start, end)
     rev = F.coalesce(F.col("totals.transactionRevenue"), F.lit(0))
-    return (s.groupBy(*[F.col(v).alias(k) for k, v in keys.items()], yyyymmdd_to_date("date").alias("day"))
+    days = (s.groupBy(*[F.col(v).alias(k) for k, v in keys.items()], yyyymmdd_to_date("date").alias("day"))
             .agg((F.sum(rev) / F.lit(1_000_000.0)).alias("value")))
+    if keys:
+        return days
+    # A whole shop has a series even without a single visit: days without rows count as 0.
+    return days.union(spark.range(1).select(yyyymmdd_to_date(F.lit(start)), F.lit(0.0)))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:

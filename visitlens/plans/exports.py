@@ -18,7 +18,7 @@ from visitlens.operators import features as FT
 from visitlens.plans.features import FACT_FIELDS, session_facts_of
 from visitlens.plans.models import PURCHASE_CATEGORIES, PURCHASE_NUMBERS
 from visitlens.session import materialize
-from visitlens.sources.sessions import read_exports, read_sessions, require_fields, table_path
+from visitlens.sources.sessions import read_exports, read_sessions, require_fields, table_path, table_version
 from visitlens.sources.sinks import output_root, path_exists, save_table
 
 #: Rows that agree in these are copies of one session.
@@ -158,9 +158,7 @@ def purchase_scorer(spark: SparkSession, data_dir: str, out_dir: str | None = No
     A saved model belongs to the files of the table, by their names, sizes and times of change.
     """
     path = table_path(data_dir, "web_sessions")
-    files = read_sessions(spark, path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    version = files.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0)))).first()[0]
-    root = os.path.join(output_root(spark, out_dir), "score_exported_sessions", version)
+    root = os.path.join(output_root(spark, out_dir), "score_exported_sessions", table_version(read_sessions(spark, path)))
     model_path, finished = os.path.join(root, "model"), os.path.join(root, "finished")
     if not path_exists(spark, os.path.join(finished, "_SUCCESS")):
         require_fields(spark, path, ["date", *FACT_FIELDS])

@@ -30,8 +30,6 @@ HIT_FIELDS = ["fullVisitorId", "visitId", "hits.hitNumber", "hits.time", "hits.h
               "hits.isEntrance", "hits.isExit", "hits.page", "hits.eventInfo", "hits.transaction", "hits.item"]
 VISITOR_HIT_FIELDS = ["fullVisitorId", "hits.time", "hits.isEntrance", "hits.isExit", "hits.eventInfo.eventCategory",
                       "hits.transaction", "hits.item.productName"]
-VISITOR_HIT_COLUMNS = ("fullVisitorId", "time", "isEntrance", "isExit", "eventInfo_eventCategory",
-                       "transaction_transactionId", "transaction_transactionRevenue", "item_productName")
 FLAG_FIELDS = ["fullVisitorId", "visitId", "totals.timeOnSite", "totals.pageviews", "totals.bounces",
                "device.deviceCategory", "trafficSource.medium", "geoNetwork.country"]
 RATIO_FIELDS = ["fullVisitorId", "visitId", "totals.visits", "totals.pageviews", "totals.transactions",
@@ -341,8 +339,7 @@ FROM h
 
 
 def visitor_hit_features_of(spark, data_dir, start=None, end=None) -> DataFrame:
-    hits = C.extract_hits(sessions(spark, data_dir, VISITOR_HIT_FIELDS, start, end), VISITOR_HIT_COLUMNS)
-    return FT.visitor_hit_features(hits)
+    return FT.visitor_hit_features(sessions(spark, data_dir, VISITOR_HIT_FIELDS, start, end))
 
 
 def visitor_hit_features(spark: SparkSession, data_dir: str, start: str | None = None,

@@ -19,8 +19,8 @@ from visitlens.ml import models as ML
 from visitlens.operators import metrics as M
 from visitlens.plans import features as PF
 from visitlens.session import materialize
-from visitlens.sources.sessions import require_fields, table_path
-from visitlens.sources.sinks import output_root, save_table
+from visitlens.sources.sessions import read_scenarios, read_sessions, require_fields, table_path, table_version
+from visitlens.sources.sinks import output_root, path_exists, save_table
 
 CLASSIFIER_ROWS = "model string, " + M.CLASSIFICATION_COLUMNS
 REGRESSOR_ROWS = "model string, " + M.REGRESSION_COLUMNS
@@ -196,37 +196,37 @@ def campaign_key():
                        F.coalesce("medium", F.lit("")), F.coalesce("campaign", F.lit("")))
 
 
-def campaign_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, str]:
-    """Ranked metrics of four campaign purchase classifiers and the path of the rank-1 model."""
-    df = PF.campaign_performance_of(spark, data_dir)
-    comp = compare_classifiers(spark, df, campaign_key(), "made_purchase", CAMPAIGN_CATEGORIES, CAMPAIGN_NUMBERS,
-                               CLASSIFIER_NAMES, "campaign_optimization", out_dir)
-    rows = sorted(comp.metrics.collect(), key=lambda r: (r["f1_score"] is None, -(r["f1_score"] or 0), r["model"]))
-    ranked = [(*r, i + 1) for i, r in enumerate(rows)]
-    metrics = spark.createDataFrame(ranked, CLASSIFIER_ROWS + ", rank bigint")
-    best = rows[0]["model"]
-    path = os.path.join(comp.root, "best_model")
-    comp.models[best].write().overwrite().save(path)
-    return metrics, path
+def _campaign_folder(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """Where the campaign models of the present session table are kept."""
+    version = table_version(read_sessions(spark, table_path(data_dir, "web_sessions")))
+    return os.path.join(_out(spark, out_dir, "campaign_optimization"), version)
 
 
 def campaign_optimization(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four classifiers on daily campaign performance, ranked by F1; the best is saved."""
-    return campaign_models(spark, data_dir, out_dir)[0]
+    df = PF.campaign_performance_of(spark, data_dir)
+    comp = compare_classifiers(spark, df, campaign_key(), "made_purchase", CAMPAIGN_CATEGORIES, CAMPAIGN_NUMBERS,
+                               CLASSIFIER_NAMES, "campaign_optimization", out_dir)
+    rows = sorted(comp.metrics.collect(), key=lambda r: (r["f1_score"] is None, -(r["f1_score"] or 0), r["model"]))
+    root = _campaign_folder(spark, data_dir, out_dir)
+    comp.models[rows[0]["model"]].write().overwrite().save(os.path.join(root, "best_model"))
+    spark.range(1).write.mode("overwrite").parquet(os.path.join(root, "finished"))
+    return spark.createDataFrame([(*r, i + 1) for i, r in enumerate(rows)], CLASSIFIER_ROWS + ", rank bigint")
 
 
 def score_campaign_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the hand-written campaign rows with the rank-1 campaign classifier."""
-    
-    from visitlens.sources.sessions import read_scenarios, table_path
+    """Score the hand-written campaign rows with the rank-1 campaign classifier.
 
-    _, path = campaign_models(spark, data_dir, out_dir)
-    model = ML.load_model(path)
+    The saved model is used. Only if there is none for the present session table, all four are trained.
+    """
+    root = _campaign_folder(spark, data_dir, out_dir)
+    if not path_exists(spark, os.path.join(root, "finished", "_SUCCESS")):
+        campaign_optimization(spark, data_dir, out_dir)
+    model = ML.load_model(os.path.join(root, "best_model"))
     scen = ML.cast_numeric(read_scenarios(spark, table_path(data_dir, "campaign_scenarios")), CAMPAIGN_NUMBERS)
-    out = model.transform(scen)
     p1 = ML.positive_probability()
-    return out.select("scenario_id", (p1 >= 0.5).cast("bigint").alias("predicted_made_purchase"),
-                      p1.alias("probability"))
+    return model.transform(scen).select(
+        "scenario_id", (p1 >= 0.5).cast("bigint").alias("predicted_made_purchase"), p1.alias("probability"))
 
 
 # --- sales regression on engineered session features -------------------------------------------

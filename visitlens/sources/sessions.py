@@ -90,3 +90,9 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
     if order_by:
         df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
     return df.limit(n)
+
+
+def table_version(sessions: DataFrame) -> str:
+    """Tells apart the files that a table was read from, by their names, sizes and times of change."""
+    files = sessions.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0)))).first()[0]
