@@ -141,7 +141,7 @@ def revenue_forecast_by_device(spark: SparkSession, data_dir: str, horizon: int
     fc, rep = forecast_by_key(_daily_series(spark, data_dir, {"device_type": "device.deviceCategory"}),
                               ["device_type"], YEAR[0], YEAR[1], horizon)
     save_table(rep, "revenue_forecast_by_device_fit")
-    return fc.drop("confidence_level").orderBy("device_type", "forecast_timestamp")
+    return fc.orderBy("device_type", "forecast_timestamp")
 
 
 def revenue_forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
