@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from visitlens.ml import models as ML
 from visitlens.ml.clustering import Segmentation
-from visitlens.ml.forecasting import fit_series, forecast_by_key, forecast_series
+from visitlens.ml.forecasting import _psi, fit_orders, fit_series, forecast_by_key, forecast_series
 from visitlens.ml.recommend import Recommender
 from visitlens.operators import metrics as M
 
@@ -188,3 +188,23 @@ def test_split_counts_match_tree_structure(spark, planted, scratch):
     forest = model.stages[-1]
     internal = sum(t.numNodes - (t.numNodes + 1) // 2 for t in forest.trees)
     assert sum(got.values()) == internal and set(got) <= {"cat", "x"}
+
+
+def test_likelihood_same_as_of_the_whole_covariance():
+    """The series' covariance matrix, from a long sum of psi weights, gives the likelihood in closed form."""
+    rng = np.random.default_rng(3)
+    noise, w = rng.normal(size=220), np.zeros(220)
+    for t in range(2, 220):
+        w[t] = 0.5 * w[t - 1] + 0.3 * w[t - 2] + noise[t] + 0.4 * noise[t - 1]
+    w = w[100:] + 7
+    fits = fit_orders(w)
+    for fit in fits:
+        psi = _psi(fit["phi"], fit["theta"], 4000)
+        by_lag = np.array([psi[: 4000 - lag] @ psi[lag:] for lag in range(len(w))]) * fit["sigma2"]
+        covariance = by_lag[np.abs(np.subtract.outer(np.arange(len(w)), np.arange(len(w))))]
+        rest = w - fit["mean"]
+        closed = -0.5 * (len(w) * np.log(2 * np.pi) + np.linalg.slogdet(covariance)[1] + rest @ np.linalg.solve(covariance, rest))
+        assert fit["loglik"] == pytest.approx(closed, abs=1e-4)
+        assert fit["aic"] == pytest.approx(2 * (fit["p"] + fit["q"] + 2) - 2 * closed, abs=1e-3)
+    likely = {(f["p"], f["q"]): f["loglik"] for f in fits}
+    assert all(likely[p + 1, q] > likely[p, q] - 1e-3 for p in range(2) for q in range(3))  # more freedom never fits worse
