@@ -20,7 +20,7 @@ def spans_of(df):
 
 
 ACCESS = "AKIA" + "B2" * 8  # all credentials below are made up for the tests
-KEY = "q9Zr+" * 8
+KEY = "q9Zr+T4xVb7Lw2Ns8/KdY3mHc6Jf1GpQ5eRu"
 
 
 def test_certain_kinds_same_as_regular_expressions(spark, corpus):
@@ -44,6 +44,16 @@ def test_weak_parts_need_their_complement(spark):
                      6: ["identifier", "assign", "endpoint"]}
 
 
+def test_long_words_paths_and_addresses_are_no_keys(spark):
+    plain = [
+        "user: bob\n" + "-" * 60, "login: required\n/usr/share/doc/python3/examples/ReadmeFirst2024/index",
+        "account: yes https://shop.example/articles/2024/10-ways-to-cook-an-egg-in-5-minutes/SummaryOfAllComments",
+        "user_name: ada data_2024_01_02_part_0003_of_0010_v1a THIS_IS_A_VERY_LONG_NAME_OF_A_CONSTANT"]
+    keys = [f"user: bob {k}" for k in (KEY, "Zx81kQpA0vTn5LrB7yWc2MdH9sJf4GeU", "a8f-K2pQ_x7Vt3Zb-9LmW4cR1_nYs6HdJ0gTe")]
+    got = spans_of(find_credentials(make(spark, plain + keys)))
+    assert [[s[3] for s in got[i]] for i in range(7)] == [[]] * 4 + [["identifier", "key"]] * 3
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, f"x {ACCESS}"), (1, f"x {ACCESS}"), (1, ACCESS), (None, ACCESS), (None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")

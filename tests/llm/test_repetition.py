@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -23,6 +25,16 @@ def test_lengths_same_as_comparing_all_suffixes():
     assert repetition.repeat_lengths(words, text).tolist() == [x for t in texts for x in plain_lengths(t.tolist())]
 
 
+def test_memory_of_a_text_that_repeats_itself():
+    n = 400_000
+    tracemalloc.start()
+    longest = repetition.repeat_lengths(np.zeros(n, np.int32), np.zeros(n, np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert longest[0] == n - 1 and longest[1] == n - 1 and longest[-1] == 1
+    assert peak < 100 * n
+
+
 def test_measures(docs, corpus):
     got = {r.doc_id: r.q for r in docs.select("doc_id", repetition.quality(F.col("text")).alias("q")).collect()}
     assert len(got) == len(corpus)

@@ -20,6 +20,9 @@ WEAK = {
     "key": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+", 0, 32),
     "endpoint": (r"""(?i:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\x00-\x20"'<>]+""", 0, 10),
 }
+#: Pieces of words, names, dates and paths. A random string has few of them, file names and addresses little else.
+WORD_LIKE = r"[A-Z]?[a-z]{3,}|[A-Z]{4,}|[0-9]{4,}|[+/_-]"
+LEAST_RANDOM = 0.4
 KINDS = [*CERTAIN, *WEAK]
 #: What each kind is a part of.
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret", "identifier": "identifier", "key": "secret", "endpoint": "endpoint"}
@@ -37,6 +40,14 @@ def _by_kind(values: dict[str, object]) -> Column:
     return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("kind"))
 
 
+def looks_random(key: Column) -> Column:
+    """Whether at least ``LEAST_RANDOM`` of a string lies outside word-like pieces.
+
+    Of random strings over the 64 characters of Base64, 1 in 70 fails at 32 characters, fewer beyond.
+    """
+    return F.char_length(F.regexp_replace(key, WORD_LIKE, "")) >= LEAST_RANDOM * F.char_length(key)
+
+
 def candidate_spans(rows: DataFrame) -> DataFrame:
     """``k1``, ``k2``, ``kind``, ``start`` and ``end`` in code points of all matches long enough.
 
@@ -50,7 +61,7 @@ def candidate_spans(rows: DataFrame) -> DataFrame:
         rows.select("k1", "k2", F.explode(found).alias("f")).where("f.m IS NOT NULL")
         .select("k1", "k2", "f.kind", F.posexplode("f.m").alias("n", "m"))
         .select("k1", "k2", "kind", "n", F.char_length("m.before").alias("gap"), F.char_length("m.match").alias("size"),
-                F.char_length("m.value").alias("measured"))
+                F.when((F.col("kind") != "key") | looks_random(F.col("m.match")), F.char_length("m.value")).otherwise(0).alias("measured"))
         .where("size IS NOT NULL").distinct()  # rows that repeat a document count once
     )
     so_far = Window.partitionBy("k1", "k2", "kind").orderBy("n")
@@ -95,7 +106,7 @@ def find_credentials(docs: DataFrame, scope: int = 200) -> DataFrame:
 
     Returns one row per input row: ``doc`` (all input columns as a record) and ``spans``, an
     array of ``start``, ``rank``, ``end`` and ``kind`` in this order of sorting, where ``rank``
-    numbers the kinds. Offsets count code points. A NULL or empty text has no spans; an empty
+    numbers the kinds. Rows that repeat a document each get its spans. Offsets count code points. A NULL or empty text has no spans; an empty
     table gives no rows. Weak parts are reported only within ``scope`` characters of what
     completes them.
     """

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,52 +18,87 @@ FIELDS = (
 )
 
 
-def repeat_lengths(words: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For each word, the length of the longest run from it that occurs again in its text.
+def suffix_ranks(words: np.ndarray, text: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The place of each word's suffix among all, by text first. A suffix stops at the ``end`` of its text.
 
-    ``words`` are word numbers and ``text`` the ascending numbers of their texts. Suffixes are
-    sorted by their first 1, 2, 4, ... words, each time only those still tied. Equal ranks of
-    the earlier rounds then give the common prefix of neighbours in the suffix array. The
-    larger of a suffix's two values is the height of its LCP interval: the length of the
-    longest repeat that starts there.
+    Suffixes are sorted by their first 1, 2, 4, ... words, each time only those still tied.
     """
     n = len(words)
-    if not n:
-        return np.zeros(0, np.int64)
     _, first = np.unique(text * (int(words.max()) + 1) + words, return_inverse=True)
     sizes = np.bincount(first)
-    rank = np.append((np.cumsum(sizes) - sizes)[first] + 1, 0)  # 0: past the end
-    last = np.flatnonzero(np.append(text[1:] != text[:-1], True))
-    end = np.repeat(last + 1, np.diff(np.append(-1, last)))
-    tied = np.flatnonzero(sizes[first] > 1)
-    rounds, step = [rank], 1
+    rank = np.append((np.cumsum(sizes) - sizes)[first] + 1, 0).astype(np.int32)  # 0: past the end
+    tied, step = np.flatnonzero(sizes[first] > 1).astype(np.int32), 1
+    del first, sizes
     while len(tied):
         then = tied + step
-        key = rank[tied] * (n + 1) + np.where(then < end[tied], rank[np.minimum(then, n)], 0)
+        then = np.where(then < end[tied], rank[np.minimum(then, n)], 0)
+        key = rank[tied].astype(np.int64) * (n + 1) + then
         order = np.argsort(key, kind="stable")
         tied, key = tied[order], key[order]
-        old = rank[tied]
-        index = np.arange(len(tied))
-        new_old = np.append(True, old[1:] != old[:-1])
+        del order, then
+        old, index = rank[tied], np.arange(len(tied), dtype=np.int32)
         new_key = np.append(True, key[1:] != key[:-1])
-        start_old = np.maximum.accumulate(np.where(new_old, index, 0))
+        del key
         start_key = np.maximum.accumulate(np.where(new_key, index, 0))
-        rank = rank.copy()
+        start_old = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), index, 0))
         rank[tied] = old + start_key - start_old
         tied = tied[~(new_key & np.append(new_key[1:], True))]
-        rounds.append(rank)
         step *= 2
-    suffixes = np.empty(n, np.int64)
-    suffixes[rank[:n] - 1] = np.arange(n)
-    a, b = suffixes[:-1].copy(), suffixes[1:].copy()
-    same_text, common = text[a] == text[b], np.zeros(n - 1, np.int64)
-    for k in reversed(range(len(rounds))):
-        equal = same_text & (a < end[suffixes[:-1]]) & (b < end[suffixes[1:]])
-        equal &= rounds[k][np.minimum(a, n)] == rounds[k][np.minimum(b, n)]
-        step = equal.astype(np.int64) << k
-        common, a, b = common + step, a + step, b + step
-    longest = np.empty(n, np.int64)
-    longest[suffixes] = np.maximum(np.append(0, common), np.append(common, 0))
+    return rank[:n] - 1
+
+
+def _common_prefixes(words: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many words from ``a`` and from ``b`` on are equal, at most ``most``; long ones are compared in growing slices."""
+    common, left = np.zeros(len(a), np.int32), np.arange(len(a))
+    for k in range(32):
+        left = left[most[left] > k]
+        left = left[words[a[left] + k] == words[b[left] + k]]
+        common[left] = k + 1
+    for i in left:
+        x, y, k, size = int(a[i]), int(b[i]), 32, 64
+        while k < most[i]:
+            size = min(size, int(most[i]) - k)
+            differ = words[x + k : x + k + size] != words[y + k : y + k + size]
+            if differ.any():
+                k += int(differ.argmax())
+                break
+            k, size = k + size, size * 4
+        common[i] = k
+    return common
+
+
+def repeat_lengths(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each word, the length of the longest run from it that occurs again in its text.
+
+    ``words`` are word numbers and ``text`` the ascending numbers of their texts. The larger of
+    a suffix's common prefixes with its neighbours in the suffix array is the height of its LCP
+    interval: the length of the longest repeat that starts there. Where the same word stands
+    before a suffix and its neighbour, the prefix is one shorter than that of the word before,
+    so only the others are compared (Kärkkäinen, Manzini and Puglisi 2009). Memory is a few
+    numbers for each word, however much a text repeats itself.
+    """
+    n = len(words)
+    if not n:
+        return np.zeros(0, np.int64)
+    last = np.flatnonzero(np.append(text[1:] != text[:-1], True))
+    end = np.repeat(last + 1, np.diff(np.append(-1, last))).astype(np.int32)
+    rank = suffix_ranks(words, text, end)
+    suffixes = np.empty(n, np.int32)
+    suffixes[rank] = np.arange(n, dtype=np.int32)
+    before = np.where(rank > 0, suffixes[rank - 1], -1)
+    before[end[before] != end] = -1  # the first suffix of its text
+    index = np.arange(n, dtype=np.int32)
+    left, left_before = index - 1, np.maximum(before, 1) - 1
+    follows = (before > 0) & (index > 0) & (words[left] == words[left_before]) & (end[left] == end) & (end[left_before] == end)
+    start = np.flatnonzero(~follows)
+    common = np.zeros(n, np.int32)
+    found = start[before[start] >= 0]
+    common[found] = _common_prefixes(words, found, before[found], end[found] - np.maximum(found, before[found]))
+    origin = np.maximum.accumulate(np.where(follows, 0, index))
+    common = common[origin] - (index - origin)
+    longest = common.astype(np.int64)
+    paired = np.flatnonzero(before >= 0)
+    np.maximum.at(longest, before[paired], common[paired])
     return longest
 
 
@@ -89,11 +125,13 @@ def _chunks(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def _measure(texts: list[str], min_repeat: int) -> list[np.ndarray]:
-    words = [t.encode().split() for t in texts]
-    n_words = np.array([len(w) for w in words])
-    numbers = pa.array([w for ws in words for w in ws], pa.large_binary()).dictionary_encode().indices.to_numpy()
-    text = np.repeat(np.arange(len(texts)), n_words)
-    longest = repeat_lengths(numbers.astype(np.int64), text)
+    pieces = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    words, text = pc.list_flatten(pieces), pc.list_parent_indices(pieces)
+    full = pc.greater(pc.binary_length(words), 0)  # white space at either end leaves an empty piece
+    numbers, text = words.filter(full).dictionary_encode().indices.to_numpy(), text.filter(full).to_numpy()
+    del pieces, words
+    n_words = np.bincount(text, minlength=len(texts))
+    longest = repeat_lengths(numbers, text)
     in_text = lambda mark: np.bincount(text, mark, len(texts)).astype(np.int64)
     top = np.zeros(len(texts), np.int64)
     np.maximum.at(top, text, longest)
