@@ -208,3 +208,13 @@ def test_likelihood_same_as_of_the_whole_covariance():
         assert fit["aic"] == pytest.approx(2 * (fit["p"] + fit["q"] + 2) - 2 * closed, abs=1e-3)
     likely = {(f["p"], f["q"]): f["loglik"] for f in fits}
     assert all(likely[p + 1, q] > likely[p, q] - 1e-3 for p in range(2) for q in range(3))  # more freedom never fits worse
+
+
+def test_predictions_keep_the_input(spark, planted):
+    prep = ML.Prepared(planted, "y", ["cat"], ["x"])
+    model = ML.fit_all(prep, {"lr": ML.classifiers(prep.size, "y")["logistic_regression"]})["lr"]
+    rows = spark.createDataFrame([("a", 3, "p", 0.1), (None, None, "q", 0.2)], "cat string, x int, prediction string, features double")
+    out = ML.predict(model, prep, rows)
+    assert out.dtypes[:4] == rows.dtypes and out.columns[4:] == ["predicted_y", "probability_y"]
+    got = {r.prediction: r for r in out.collect()}
+    assert got["p"].predicted_y == 1 and got["p"].probability_y > 0.9 and 0 <= got["q"].probability_y <= 1

@@ -48,6 +48,14 @@ def test_engineered_features_keep_every_session_row(spark):
     assert table.select(keys).exceptAll(raw.select(keys)).count() == raw.select(keys).exceptAll(table.select(keys)).count() == 0
 
 
+def test_engineered_features_of_sessions_without_hits(spark, scratch):
+    sessions(spark, SF).drop("hits").write.parquet(os.path.join(scratch, "web_sessions.parquet"))
+    table = preparation.engineer_features(spark, scratch)
+    assert table.count() == sessions(spark, SF).count()
+    assert table.columns == ["fullVisitorId", "visitId", *FT.SESSION_FLAG_COLUMNS, *FT.RATIO_COLUMNS]
+    assert table.where("conversion_rate > 0").count() == sessions(spark, SF).where("totals.transactions > 0 AND totals.visits IS NOT NULL").count()
+
+
 def test_tuning_sample_is_clean(spark, scratch):
     table = tuning.sampled_clean_sessions(spark, SF, scratch, chunk_days=120)
     assert 0 < table.count() < sessions(spark, SF).count() / 2

@@ -46,6 +46,22 @@ def test_narrow_types_keeps_values_that_would_overflow(spark):
     assert rows_of(out) == rows_of(df)
 
 
+def test_narrow_types_rounds_no_double(spark):
+    df = spark.createDataFrame([(0.5, 0.1, None, float("nan")), (-2.0, 1.0, None, 1e300)], "a double, b double, c double, d double")
+    out = C.narrow_types(df)
+    assert [f.dataType.simpleString() for f in out.schema] == ["float", "double", "float", "double"]
+    assert rows_of(out) == rows_of(df)
+
+
+def test_columns_take_the_type_of_their_class(spark):
+    df = spark.createDataFrame([("20170102", "12", 7, "Peru", "x", 1.5), (None, "?", None, None, None, None)],
+                               "date string, totals_hits string, trafficSource_source long, geoNetwork_country string, other string, totals_visits double")
+    out = C.coerce_types(df)
+    assert dict(out.dtypes) == {"date": "date", "totals_hits": "bigint", "trafficSource_source": "string", "geoNetwork_country": "string",
+                                "other": "string", "totals_visits": "double", "country": "string"}
+    assert [tuple(r)[1:] for r in out.collect()] == [(12, "7", "Peru", "x", 1.5, "Peru"), (None,) * 6]
+
+
 def test_scan_day_reads_only_that_day(spark):
     df = SS.scan_day(spark, os.path.join(ODD, "web_sessions.parquet"), "20170801", ["visitId"])
     assert {r["date"] for r in df.select("date").distinct().collect()} <= {"20170801"}

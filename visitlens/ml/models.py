@@ -188,6 +188,19 @@ def score_regressor(model: PipelineModel, prep: Prepared, df: DataFrame, keep=()
     return out.select(*keep, F.col(prep.label).cast("double").alias("label"), F.col("prediction").cast("double"))
 
 
+def predict(model: PipelineModel, prep: Prepared, df: DataFrame) -> DataFrame:
+    """All columns of ``df`` as they are, with ``predicted_<label>`` and, for a classifier, ``probability_<label>``.
+
+    The label itself isn't needed. Columns of ``df`` may have any names, those that models add included.
+    """
+    inputs = [F.col(f"_row.{c}").alias(c) for c in [*prep.categorical, *prep.numeric]]
+    out = model.transform(prep.raw(df.select(F.struct("*").alias("_row")).select("_row", *inputs)))
+    if "probability" not in out.columns:
+        return out.select("_row.*", F.col("prediction").alias(f"predicted_{prep.label}"))
+    p1 = positive_probability()
+    return out.select("_row.*", (p1 >= 0.5).cast("long").alias(f"predicted_{prep.label}"), p1.alias(f"probability_{prep.label}"))
+
+
 def importances(model: PipelineModel, prep: Prepared, name: str, absolute_weights: bool = True) -> list[tuple]:
     """(model, feature, importance) per input feature: tree importances summed over a
     feature's slots, or the summed absolute weights of a linear model."""

@@ -197,30 +197,46 @@ def extract_hits(s: DataFrame, columns=HIT_COLUMNS) -> DataFrame:
 
 # --- coercion, narrowing ----------------------------------------------------------------
 
-def coerce_types(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Parse the date and copy ``geoNetwork_country`` to ``country`` when present."""
-    out = df
-    if date_col in df.columns and isinstance(df.schema[date_col].dataType, T.StringType):
-        out = out.withColumn(date_col, yyyymmdd_to_date(date_col))
-    if "geoNetwork_country" in out.columns and "country" not in out.columns:
-        out = out.withColumn("country", F.col("geoNetwork_country"))
-    return out
+FLAT_TYPES = {f"{record.name}_{field.name}": field.dataType for record in S.SESSION.fields
+              if isinstance(record.dataType, T.StructType) for field in record.dataType.fields}
+FLAT_TYPES |= {f.name: f.dataType for f in S.SESSION.fields if type_class(f.dataType) != "complex"}
+
+
+def coerce_types(df: DataFrame, date_col: str = "date", kinds: dict[str, T.DataType] | None = None) -> DataFrame:
+    """Give each column the type of its class: numbers, text and the date.
+
+    ``kinds`` names the types, by default those of a flattened session. A text column that should
+    hold numbers is read leniently, so an unreadable one becomes NULL; a number where text is
+    due becomes text. Columns that ``kinds`` doesn't name, or whose class is right, stay as they are.
+    ``geoNetwork_country`` is also copied to ``country``, unless that exists.
+    """
+    kinds = FLAT_TYPES if kinds is None else kinds
+    fixed = {}
+    for f in df.schema.fields:
+        if f.name == date_col:
+            if type_class(f.dataType) == "categorical":
+                fixed[f.name] = yyyymmdd_to_date(f.name)
+        elif f.name in kinds and type_class(f.dataType) not in ("complex", type_class(kinds[f.name])):
+            fixed[f.name] = F.col(f.name).try_cast(kinds[f.name])
+    if "geoNetwork_country" in df.columns and "country" not in df.columns:
+        fixed["country"] = fixed.get("geoNetwork_country", F.col("geoNetwork_country"))
+    return df.withColumns(fixed)
 
 
 def narrow_types(df: DataFrame) -> DataFrame:
-    """Cast 64-bit integer columns to 32 bits, and doubles to floats, only where every value fits.
+    """Cast 64-bit numbers to 32 bits, only in columns where every value stays the same.
 
-    One min/max aggregation decides for all columns; a column whose values would overflow
-    (money in millionths above about 2,147 units) keeps its type.
+    One aggregation decides for all columns. Money in millionths above about 2,147 units keeps
+    its type, as do doubles such as 0.1, which a float would round.
     """
-    longs = [f.name for f in df.schema.fields if isinstance(f.dataType, T.LongType)]
-    if not longs:
+    narrow = {f.name: "int" if isinstance(f.dataType, T.LongType) else "float"
+              for f in df.schema.fields if isinstance(f.dataType, (T.LongType, T.DoubleType))}
+    if not narrow:
         return df
-    row = df.agg(*[F.min(c).alias(f"lo_{c}") for c in longs], *[F.max(c).alias(f"hi_{c}") for c in longs]).first()
-    lim_lo, lim_hi = -(2 ** 31), 2 ** 31 - 1
-    fits = {c for c in longs
-            if (row[f"lo_{c}"] is None or row[f"lo_{c}"] >= lim_lo) and (row[f"hi_{c}"] is None or row[f"hi_{c}"] <= lim_hi)}
-    return df.select(*[F.col(c).cast("int").alias(c) if c in fits else F.col(c) for c in df.columns])
+    back = {"int": "long", "float": "double"}
+    same = lambda c, to: F.col(c).eqNullSafe(F.col(c).try_cast(to).cast(back[to]))
+    fits = df.agg(*[F.coalesce(F.bool_and(same(c, to)), F.lit(True)).alias(c) for c, to in narrow.items()]).first()
+    return df.withColumns({c: F.col(c).cast(to) for c, to in narrow.items() if fits[c]})
 
 
 # --- imputation, scaling, encoding ---------------------------------------------------

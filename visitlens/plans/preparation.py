@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.operators import cleaning as C
+from visitlens.operators import daily_cleaning as D
 from visitlens.operators import features as FT
 from visitlens.plans import features as PF
 from visitlens.session import materialize
+from visitlens.sources.day_store import DayStore
+from visitlens.sources.sessions import table_path
 from visitlens.sources.sinks import output_root, save_table, write_csv
 
 VISITOR_COLUMNS = ("total_hits", "avg_time_per_hit", "max_time_per_hit", "num_entrance_pages", "num_exit_pages",
@@ -25,6 +29,43 @@ def clean_sessions(spark: SparkSession, data_dir: str, encode: bool = True) -> D
     return save_table(flat, "clean_sessions")
 
 
+def clean_sessions_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sessions of the year, each cleaned by the figures of its own date, so that new days join
+    the table without touching earlier ones.
+
+    The rows are stored by date under ``out_dir``. A later run cleans only dates whose sessions
+    have changed since, and leaves the files of all others as they are.
+    """
+    fields = ["fullVisitorId", "visitId", *D.MEDIAN_FIELDS, *D.ZERO_FIELDS, *D.CATEGORY_FIELDS]
+    source = hashlib.sha256(table_path(data_dir, "web_sessions").encode()).hexdigest()[:16]
+    store = DayStore(spark, os.path.join(output_root(spark, out_dir), "clean_sessions_by_day", source))
+    store.update(PF.sessions(spark, data_dir, fields, *PF.YEAR),
+                 lambda s: D.clean_by_day(s).withColumn("day", F.date_format("date", "yyyyMMdd")))
+    return store.read(D.CLEAN_COLUMNS)
+
+
+def _clean_by_day_sql() -> str:
+    flat = ", ".join(f"{f} AS {D.flat_name(f)}" for f in D.MEDIAN_FIELDS + D.ZERO_FIELDS + D.CATEGORY_FIELDS)
+    medians, zeros = map(D.flat_name, D.MEDIAN_FIELDS), map(D.flat_name, D.ZERO_FIELDS)
+    filled = [f"coalesce({c}::DOUBLE, median({c}) OVER day) AS {c}" for c in medians]
+    filled += [f"coalesce({c}, 0)::DOUBLE AS {c}" for c in zeros]
+    filled += [f"""coalesce({c}, (SELECT m.{c} FROM s m WHERE m.date = s.date AND m.{c} IS NOT NULL
+        GROUP BY m.{c} ORDER BY count(*) DESC, m.{c} LIMIT 1)) AS {c}""" for c in D.CATEGORIES]
+    scaled = [f"CASE WHEN stddev_pop({c}) OVER day = 0 THEN {c} * 0 ELSE ({c} - avg({c}) OVER day) / stddev_pop({c}) OVER day END AS {c}"
+              for c in D.NUMBERS]
+    codes = [f"CASE WHEN {c} IS NOT NULL THEN dense_rank() OVER (PARTITION BY date ORDER BY {c} NULLS LAST) - 1 END AS {c}" for c in D.CATEGORIES]
+    return f"""
+WITH s AS (SELECT fullVisitorId || visitId::VARCHAR AS session_id, date, {flat}
+           FROM web_sessions WHERE date BETWEEN '{PF.YEAR[0]}' AND '{PF.YEAR[1]}'),
+f AS (SELECT session_id, date, {", ".join(filled)} FROM s WINDOW day AS (PARTITION BY date))
+SELECT session_id, strptime(date, '%Y%m%d')::DATE AS date, {", ".join(scaled + codes)}
+FROM f WINDOW day AS (PARTITION BY date)
+"""
+
+
+CLEAN_SESSIONS_BY_DAY_SQL = _clean_by_day_sql()
+
+
 def clean_and_engineer(spark: SparkSession, data_dir: str, strategy: str = "mean") -> DataFrame:
     """Flattened sessions without arrays or empty columns, narrowed, imputed (``mean`` or
     ``median`` and mode) and with calendar columns (table ``clean_and_engineer``)."""
@@ -33,9 +74,15 @@ def clean_and_engineer(spark: SparkSession, data_dir: str, strategy: str = "mean
 
 def engineered_frame(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per session row: calendar and behaviour flags, the visitor's hit features, per-visit
-    ratios and quantile segments, computed by row from one scan plus the visitor table."""
+    ratios and quantile segments, computed by row from one scan plus the visitor table.
+
+    A session table without a ``hits`` column has no visitor features and segments, and its
+    ratios come from the sessions' own totals.
+    """
     fields = sorted(set(PF.FLAG_FIELDS + PF.RATIO_FIELDS))
     s = PF.sessions(spark, data_dir, fields, start, end)
+    if "hits" not in spark.read.parquet(table_path(data_dir, "web_sessions")).columns:
+        return s.select("fullVisitorId", "visitId", *FT.session_flag_columns(), *FT.ratio_columns("totals"))
     visitors = materialize(PF.visitor_hit_features_of(spark, data_dir, start, end))
     rows = materialize(FT.with_visitor_hits(s, visitors, VISITOR_COLUMNS).select(
         "fullVisitorId", "visitId", *FT.session_flag_columns(), *FT.ratio_columns("hits"),
@@ -70,6 +117,7 @@ def prepare_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # The jobs of this module: each takes (spark, data_dir) and returns one DataFrame.
 JOBS = (
     "clean_sessions",
+    "clean_sessions_by_day",
     "clean_and_engineer",
     "engineer_features",
     "prepare_sessions",
