@@ -252,6 +252,8 @@ def backtest(series: DataFrame, start: str, origins: list[str], horizon: int = 3
     every = F.array(*[F.to_date(F.lit(o)) for o in origins])
     first = series.sparkSession.range(1).select(F.to_date(F.lit(start), "yyyyMMdd").alias("day"), F.lit(0.0).alias("value"))
     rows = days.union(first).select("day", "value", F.explode(every).alias("origin"))  # an empty series has rows too
-    return rows.where(F.col("day") < F.date_add("origin", horizon)).groupBy("origin").applyInPandas(
+    # Fitting takes seconds and the rows are few: without a number of partitions they would share one task.
+    spread = rows.where(F.col("day") < F.date_add("origin", horizon)).repartition(2 * len(origins), "origin")
+    return spread.groupBy("origin").applyInPandas(
         compare, "origin date, actual_total double, forecast_total double, mean_absolute_error double, "
                  "interval_coverage double, baseline_absolute_error double")
