@@ -1,10 +1,15 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from visitlens.ml import models as ML
+from visitlens.ml.categories import CategoryTable
 from visitlens.ml.clustering import Segmentation
 from visitlens.ml.forecasting import _psi, fit_orders, fit_series, forecast_by_key, forecast_series
+from visitlens.ml.neural import loss_sums, train_network
 from visitlens.ml.recommend import Recommender
 from visitlens.operators import metrics as M
 
@@ -24,7 +29,7 @@ def planted(spark):
 def test_classifier_recovers_planted_signal_and_reloads(spark, planted, scratch):
     train, test = ML.holdout_split(planted, F.col("key"))
     prep = ML.Prepared(train, "y", ["cat"], ["x"])
-    est = ML.classifiers(prep.size, "y", trees=20)
+    est = ML.classifiers("y", trees=20)
     fitted = ML.fit_all(prep, {"logistic_regression": est["logistic_regression"], "random_forest": est["random_forest"]})
     for name, model in fitted.items():
         scored = ML.score_classifier(model, prep, test, keep=["key"])
@@ -39,7 +44,7 @@ def test_classifier_recovers_planted_signal_and_reloads(spark, planted, scratch)
 
 def test_unseen_category_scores(spark, planted):
     prep = ML.Prepared(planted, "y", ["cat"], ["x"])
-    model = ML.fit_all(prep, {"lr": ML.classifiers(prep.size, "y")["logistic_regression"]})["lr"]
+    model = ML.fit_all(prep, {"lr": ML.classifiers("y")["logistic_regression"]})["lr"]
     odd = spark.createDataFrame([("z1", None, "never-seen", 1), ("z2", 0.3, None, 0)], planted.schema)
     rows = ML.score_classifier(model, prep, odd).collect()
     assert len(rows) == 2 and all(0.0 <= r["score"] <= 1.0 for r in rows)
@@ -153,8 +158,8 @@ def test_segmentation_assigns_nearest_centroid(spark):
 
 def test_linear_weights_have_intercept_and_category_rows(spark, planted):
     prep = ML.Prepared(planted, "y", ["cat"], ["x"])
-    model = ML.fit_all(prep, {"lr": ML.classifiers(prep.size, "y")["logistic_regression"]})["lr"]
-    rows = {r[0]: r for r in ML.linear_weights(model, prep)}
+    model = ML.fit_all(prep, {"lr": ML.classifiers("y")["logistic_regression"]})["lr"]
+    rows = {r[0]: r for r in ML.linear_weights(model, prep).collect()}
     assert set(rows) == {"cat", "x", "Intercept"}
     assert rows["cat"][1] is None and {c for c, _ in rows["cat"][2]} == {"a", "b", "c", None}
     assert rows["x"][1] > 0 and rows["x"][2] is None
@@ -167,10 +172,52 @@ def test_centroid_profile_pivots_and_sorts(spark):
     assert [(r["centroid_id"], r["f"], r["g"]) for r in rows] == [(2, 3.0, 0.0), (1, 1.0, 5.0)]
 
 
-def test_balanced_replicates_positives_without_dropping(spark):
+def test_class_weights_balance_both_classes(spark):
     df = spark.createDataFrame([(1,)] * 3 + [(0,)] * 12, "y int")
-    out = ML.balanced(df, "y")
-    assert out.where("y = 1").count() == 12 and out.where("y = 0").count() == 12
+    rows = df.select("y", ML.class_weights(df, "y").alias("w")).groupBy("y").agg(F.sum("w").alias("w")).collect()
+    assert {r.y: r.w for r in rows} == {0: 7.5, 1: 7.5}
+
+
+def test_gradient_of_the_network_agrees_with_differences():
+    rng = np.random.default_rng(5)
+    sizes = [4, 3, 3, 2]
+    x, label, weight = rng.normal(size=(9, 4)), rng.integers(0, 2, 9), rng.uniform(0.5, 3, 9)
+    at = rng.normal(size=4 * 3 + 3 + 3 * 3 + 3 + 3 * 2 + 2)
+    sums = loss_sums(x, label, weight, at, sizes)
+    for i in range(len(at)):
+        step = np.eye(len(at))[i] * 1e-5
+        slope = (loss_sums(x, label, weight, at + step, sizes)[0] - loss_sums(x, label, weight, at - step, sizes)[0]) / 2e-5
+        assert sums[1 + i] == pytest.approx(slope, abs=1e-6)
+
+
+def test_weighted_rows_train_like_repeated_ones(spark, scratch):
+    """The loss of the fitted network, as MLlib computes its chances, is that of the repeated rows, and near the least one."""
+    rng = np.random.default_rng(11)
+    points = [(Vectors.dense([float(v), 1.0]) if i % 2 else Vectors.sparse(2, [0, 1], [float(v), 1.0]),
+               float(v + rng.normal(scale=0.7) > 1), float(1 + i % 3)) for i, v in enumerate(rng.normal(size=150))]
+    rows = spark.createDataFrame(points, ["features", "y", "w"]).cache()
+    again = rows.select("features", "y", F.explode(F.sequence(F.lit(1), F.col("w").cast("int")))).withColumn("w", F.lit(1.0)).repartition(33).cache()
+    chance = F.element_at(vector_to_array("probability"), F.col("y").cast("int") + 1)
+    found = []
+    for some in (rows, again):  # the second has so many tasks that their sums are added in two steps
+        model = train_network(some, "y", "w", "features", [2, 3, 2])
+        model.save(f"{scratch}/{len(found)}")
+        model = MultilayerPerceptronClassificationModel.load(f"{scratch}/{len(found)}")
+        found.append(model.transform(again).agg(-F.avg(F.log(chance))).first()[0])
+    assert found[0] == pytest.approx(found[1], abs=0.01) and found[0] < 0.4
+
+
+def test_categories_are_numbered_in_order_and_joined(spark, scratch):
+    rows = spark.createDataFrame([(i, f"v{i % 5000:04}", "it's" if i % 3 else None) for i in range(9000)], "id int, `a b` string, c string")
+    table = CategoryTable(rows, ["a b", "c"], scratch)
+    assert table.sizes == {"a b": 5000, "c": 1}
+    got = table.stage("__n").transform(rows)
+    assert got.count() == 9000 and got.columns == ["id", "a b", "c", "a b__n", "c__n"]
+    assert got.where("`a b__n` != id % 5000 OR c__n != if(id % 3 = 0, 1, 0)").count() == 0
+    new = spark.createDataFrame([(1, "never seen", None)], rows.schema)
+    assert table.stage("__n").transform(new).select("a b__n", "c__n").first() == (5000, 1)
+    empty = CategoryTable(rows.limit(0), ["c"], scratch)
+    assert empty.sizes == {"c": 0} and empty.stage("__n").transform(rows).where("c__n = 0").count() == 9000
 
 
 def test_hashed_mlp_scores_unseen_categories(spark, planted):
@@ -182,7 +229,7 @@ def test_hashed_mlp_scores_unseen_categories(spark, planted):
 
 def test_split_counts_match_tree_structure(spark, planted, scratch):
     prep = ML.Prepared(planted, "y", ["cat"], ["x"])
-    model = ML.fit_all(prep, {"rf": ML.classifiers(prep.size, "y", trees=5)["random_forest"]})["rf"]
+    model = ML.fit_all(prep, {"rf": ML.classifiers("y", trees=5)["random_forest"]})["rf"]
     path = ML.save_models({"rf": model}, scratch)["rf"]
     got = {r["feature"]: r["importance_weight"] for r in ML.split_counts(spark, path, prep, "rf").collect()}
     forest = model.stages[-1]
@@ -212,7 +259,7 @@ def test_likelihood_same_as_of_the_whole_covariance():
 
 def test_predictions_keep_the_input(spark, planted):
     prep = ML.Prepared(planted, "y", ["cat"], ["x"])
-    model = ML.fit_all(prep, {"lr": ML.classifiers(prep.size, "y")["logistic_regression"]})["lr"]
+    model = ML.fit_all(prep, {"lr": ML.classifiers("y")["logistic_regression"]})["lr"]
     rows = spark.createDataFrame([("a", 3, "p", 0.1), (None, None, "q", 0.2)], "cat string, x int, prediction string, features double")
     out = ML.predict(model, prep, rows)
     assert out.dtypes[:4] == rows.dtypes and out.columns[4:] == ["predicted_y", "probability_y"]

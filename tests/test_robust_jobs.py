@@ -36,7 +36,7 @@ def test_training_without_values_or_positives(spark):
                                   F.lit("a").alias("c"))
     prep = ML.Prepared(rows, "y", ["c"], ["x", "z"])
     for name in ("logistic_regression", "random_forest", "boosted_trees"):
-        model = prep.full(ML.classifiers(prep.size, "y", trees=3)[name].fit(prep.train))
+        model = prep.full(ML.classifiers("y", trees=3)[name].fit(prep.train))
         got = ML.score_classifier(model, prep, rows).agg(F.max("score"), F.max("prediction")).first()
         assert got[0] < 0.5 and got[1] == 0
 

@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.ml.models import SEED, cast_numeric, feature_stages, fill_empty
+from visitlens.ml.categories import CategoryTable
+from visitlens.ml.models import SEED, cast_numeric, feature_stages, fill_empty, slot_features
 from visitlens.session import materialize
 
 
@@ -72,20 +73,24 @@ class Segmentation:
 
 
 def kmeans_on_prepared(df: DataFrame, categorical: list[str], numeric: list[str], k: int = 5, seed: int = SEED):
-    """K-means on one-hot categories and mean-imputed numbers; returns (model, prepared, slot names)."""
+    """K-means on one-hot categories and mean-imputed numbers; returns (model, prepared, table of centroids)."""
     data = cast_numeric(df, numeric)
-    prep = Pipeline(stages=feature_stages(categorical, numeric)).fit(fill_empty(data, numeric))
-    prepared = materialize(prep.transform(data))
+    categories = CategoryTable(data, categorical)
+    prepared = materialize(Pipeline(stages=feature_stages(categories, numeric)).fit(fill_empty(data, numeric)).transform(data))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_cluster").fit(prepared)
-    return model, prepared, slot_names(prepared)
-
-
-def slot_names(prepared: DataFrame) -> list[str]:
-    """Full slot names (feature and category value) of the assembled vector."""
-    meta = prepared.schema["features"].metadata["ml_attr"]
-    names = [""] * meta["num_attrs"]
-    for group in meta.get("attrs", {}).values():
-        for a in group:
-            names[a["idx"]] = a["name"].replace("__oh_", "=").replace("__imp", "")
-    return names
-
+    return model, prepared, named_centroids(model.clusterCenters(), slot_features(prepared), categories)
+
+
+def named_centroids(centers: list[np.ndarray], slots: list[str], categories: CategoryTable) -> DataFrame:
+    """``centroid_id, feature, numerical_value``; a category has an entry ``<column>=<value>`` for each value.
+
+    NULL and values that training didn't see are the value ``__unknown``.
+    """
+    first = {f: slots.index(f) for f in set(slots)}
+    places = [(f, j - first[f] if f in categories.sizes else None, j) for j, f in enumerate(slots)]
+    rows = [(i, f, number, float(center[j])) for i, center in enumerate(centers, start=1) for f, number, j in places
+            if number is None or number <= categories.sizes[f]]
+    found = categories.rows.sparkSession.createDataFrame(rows, "centroid_id long, feature string, number long, numerical_value double")
+    value = F.coalesce("value", F.lit("__unknown"))
+    name = F.when(F.col("number").isNull(), F.col("feature")).otherwise(F.concat("feature", F.lit("="), value))
+    return found.join(categories.rows, ["feature", "number"], "left").select("centroid_id", name.alias("feature"), "numerical_value")

@@ -1,9 +1,9 @@
 """Feature preparation, training, scoring and explanation with MLlib.
 
 Every trainer fits one ``PipelineModel`` whose first stages prepare the features
-(categories indexed with an extra bucket for NULL and unseen values and one-hot encoded,
-numbers imputed with the training mean) and whose last stage is the estimator, so a saved
-model scores raw rows on its own. Preparation is fitted once per training table and its
+(categories numbered by a stored table, with an extra bucket for NULL and unseen values, and
+one-hot encoded, numbers imputed with the training mean) and whose last stage is the
+estimator, so a saved model scores raw rows on its own. Preparation is fitted once per training table and its
 output is kept (checkpointed when the cluster names a checkpoint folder) for all the fits
 that reuse it.
 """
@@ -13,16 +13,16 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
-)
-from pyspark.ml.feature import FeatureHasher, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import FeatureHasher, Imputer, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.columns import in_holdout
+from visitlens.ml.categories import CategoryTable
+from visitlens.ml.neural import train_network
 from visitlens.operators.cleaning import require_columns
 from visitlens.session import materialize
 
@@ -36,16 +36,15 @@ def holdout_split(df: DataFrame, key, test_percent: int = 20, seed: int = SEED)
     return df.where(~test), df.where(test)
 
 
-def feature_stages(categorical: list[str], numeric: list[str]) -> list:
-    """Index and one-hot encode categories (NULL and unseen get their own slot), impute
+def feature_stages(categories: CategoryTable | None, numeric: list[str]) -> list:
+    """Number and one-hot encode categories (NULL and unseen get their own slot), impute
     numbers with the mean, and assemble one vector column."""
     stages = []
     inputs = []
-    if categorical:
-        idx = [f"{c}__idx" for c in categorical]
-        oh = [f"{c}__oh" for c in categorical]
-        stages += [StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep",
-                                 stringOrderType="alphabetAsc"),
+    if categories:
+        idx = [f"{c}__idx" for c in categories.columns]
+        oh = [f"{c}__oh" for c in categories.columns]
+        stages += [categories.stage("__idx"),
                    OneHotEncoder(inputCols=idx, outputCols=oh, handleInvalid="keep", dropLast=False)]
         inputs += oh
     if numeric:
@@ -83,12 +82,14 @@ def slot_features(prepared: DataFrame) -> list[str]:
 class Prepared:
     """A fitted preparation pipeline and the kept training table it produced."""
 
-    def __init__(self, train: DataFrame, label: str, categorical: list[str], numeric: list[str], keep=()):
+    def __init__(self, train: DataFrame, label: str, categorical: list[str], numeric: list[str], keep=(),
+                 out_dir: str | None = None):
         require_columns(train, [label, *categorical, *numeric])
         self.label = label
         self.categorical, self.numeric = list(categorical), list(numeric)
         train = cast_numeric(train, self.numeric).withColumn(label, F.col(label).cast("double"))
-        self.model = Pipeline(stages=feature_stages(self.categorical, self.numeric)).fit(fill_empty(train, self.numeric))
+        self.categories = CategoryTable(train, self.categorical, out_dir) if self.categorical else None
+        self.model = Pipeline(stages=feature_stages(self.categories, self.numeric)).fit(fill_empty(train, self.numeric))
         self.train = materialize(self.model.transform(train).select(label, FEATURES, *keep), reliable=True)
         self.slots = slot_features(self.train)
         self.size = len(self.slots)
@@ -108,13 +109,11 @@ class Prepared:
         return out
 
 
-def classifiers(size: int, label: str, trees: int = 100, hidden=(64, 32)) -> dict:
+def classifiers(label: str, trees: int = 100) -> dict:
     return {
         "logistic_regression": LogisticRegression(featuresCol=FEATURES, labelCol=label, maxIter=100),
         "random_forest": RandomForestClassifier(featuresCol=FEATURES, labelCol=label, numTrees=trees, seed=SEED),
         "boosted_trees": GBTClassifier(featuresCol=FEATURES, labelCol=label, maxIter=20, seed=SEED),
-        "neural_network": MultilayerPerceptronClassifier(featuresCol=FEATURES, labelCol=label,
-                                                         layers=[size, *hidden, 2], maxIter=100, seed=SEED),
     }
 
 
@@ -127,43 +126,37 @@ def regressors(label: str, trees: int = 100, l2: float = 0.1, l1: float = 0.1) -
     }
 
 
-def balanced(df: DataFrame, label: str) -> DataFrame:
-    """Class balance by replication: each positive row appears ``round(negatives / positives)``
-    times (at least once); no row is dropped. Stands in for class weights, which the
-    multilayer perceptron does not take."""
+def class_weights(df: DataFrame, label: str) -> Column:
+    """A weight for each row, by which both classes count the same in total and a row counts 1 on average."""
     row = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) != 1).alias("n")).first()
     if not row["p"] or not row["n"]:
-        return df
-    k = max(1, round(row["n"] / row["p"]))
-    reps = F.when(F.col(label) == 1, F.lit(k)).otherwise(F.lit(1))
-    return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), reps))).drop("_rep")
+        return F.lit(1.0)
+    half = (row["p"] + row["n"]) / 2
+    return F.when(F.col(label) == 1, F.lit(half / row["p"])).otherwise(F.lit(half / row["n"]))
 
 
 def train_mlp(train: DataFrame, label: str, categorical: list[str], numeric: list[str], hidden=(64, 32),
-              balance: bool = True, hash_features: bool = True, num_features: int = 1024,
-              prep: Prepared | None = None) -> PipelineModel:
+              balance: bool = True, num_features: int | None = 1024, prep: Prepared | None = None) -> PipelineModel:
     """Neural classifier with optional class balancing and category hashing.
 
-    With ``hash_features`` categories (and mean-imputed numbers) are hashed into
-    ``num_features`` slots, so the input width does not grow with the number of distinct
-    values; values that share a slot are not told apart, so a larger number suits more
-    categories. Otherwise the shared one-hot preparation ``prep`` is used.
+    Categories (and mean-imputed numbers) are hashed into ``num_features`` slots, so the input
+    width does not grow with the number of distinct values; values that share a slot are not
+    told apart, so a larger number suits more categories. Without it, the one-hot
+    preparation ``prep`` is used. Balancing weighs rows in the loss; none is repeated or dropped.
     """
     require_columns(train, [label, *categorical, *numeric])
-    data = cast_numeric(train, numeric).withColumn(label, F.col(label).cast("double"))
-    if balance:
-        data = balanced(data, label)
-    if hash_features:
+    data = fill_empty(cast_numeric(train, numeric).withColumn(label, F.col(label).cast("double")), numeric)
+    if num_features:
         imp = [f"{c}__imp" for c in numeric]
         stages = ([Imputer(inputCols=numeric, outputCols=imp, strategy="mean")] if numeric else []) + [
             FeatureHasher(inputCols=[*categorical, *imp], outputCol=FEATURES, numFeatures=num_features,
                           categoricalCols=categorical)]
-        size = num_features
+        first, size = Pipeline(stages=stages).fit(data), num_features
     else:
-        stages, size = list(prep.model.stages), prep.size
-    mlp = MultilayerPerceptronClassifier(featuresCol=FEATURES, labelCol=label, layers=[size, *hidden, 2],
-                                         maxIter=100, seed=SEED)
-    return Pipeline(stages=[*stages, mlp]).fit(fill_empty(data, numeric))
+        first, size = prep.model, prep.size
+    weight = class_weights(data, label) if balance else F.lit(1.0)
+    rows = materialize(first.transform(data).select(label, weight.alias("_weight"), FEATURES), reliable=True)
+    return PipelineModel([*first.stages, train_network(rows, label, "_weight", FEATURES, [size, *hidden, 2], seed=SEED)])
 
 
 def fit_all(prep: Prepared, estimators: dict) -> dict[str, PipelineModel]:
@@ -236,28 +229,28 @@ def split_counts(spark, model_path: str, prep: Prepared, name: str) -> DataFrame
             .select(F.lit(name).alias("model"), "feature", "importance_weight"))
 
 
-def linear_weights(model: PipelineModel, prep: Prepared) -> list[tuple]:
-    """``(processed_input, weight, category_weights)`` of a linear model, with an ``Intercept``
-    row: numeric inputs carry their weight, categories a NULL weight and one weight per value."""
-    last = model.stages[-1]
-    coef = last.coefficients.toArray()
-    indexer = next((st for st in model.stages if hasattr(st, "labelsArray")), None)
-    labels = dict(zip(prep.categorical, indexer.labelsArray)) if indexer is not None else {}
-    rows, seen = [], {}
-    for slot, w in zip(prep.slots, coef):
-        seen.setdefault(slot, []).append(float(w))
-    for feature, ws in seen.items():
-        if feature in labels:
-            values = list(labels[feature]) + [None]
-            rows.append((feature, None, [(v, w) for v, w in zip(values, ws)]))
-        else:
-            rows.append((feature, ws[0], None))
-    rows.append(("Intercept", float(last.intercept), None))
-    return rows
-
+def linear_weights(model: PipelineModel, prep: Prepared) -> DataFrame:
+    """``processed_input, weight, category_weights`` of a linear model, with an ``Intercept`` row.
 
-LINEAR_WEIGHT_ROWS = ("model string, processed_input string, weight double, "
-                      "category_weights array<struct<category:string,weight:double>>")
+    Numeric inputs carry their weight, categories a NULL weight and one weight per value; that
+    of a NULL value also holds for values which training didn't see.
+    """
+    last, spark = model.stages[-1], SparkSession.active()
+    coefficients = last.coefficients.toArray()
+    rows = [("Intercept", None, float(last.intercept))]
+    for feature, slots in prep.units().items():
+        if feature not in prep.categorical:
+            rows.append((feature, None, float(coefficients[slots[0]])))
+        else:
+            rows += [(feature, i, float(coefficients[s])) for i, s in enumerate(slots[: prep.categories.sizes[feature] + 1])]
+    weights = spark.createDataFrame(rows, "feature string, number long, weight double")
+    named = (weights.join(prep.categories.rows, ["feature", "number"], "left") if prep.categories
+             else weights.withColumn("value", F.lit(None).cast("string")))
+    of_values = F.array_sort(F.collect_list(F.when(F.col("number").isNotNull(), F.struct("number", "value", "weight"))))
+    return named.groupBy(F.col("feature").alias("processed_input")).agg(
+        F.max(F.when(F.col("number").isNull(), F.col("weight"))).alias("weight"), of_values.alias("found")).select(
+        "processed_input", "weight", F.when(F.size("found") > 0, F.transform(
+            "found", lambda v: F.struct(v["value"].alias("category"), v["weight"].alias("weight")))).alias("category_weights"))
 
 
 def save_models(models: dict[str, PipelineModel], root: str) -> dict[str, str]:

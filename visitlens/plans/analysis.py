@@ -60,13 +60,11 @@ def value_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     ``value_clusters_quality`` (Davies-Bouldin index, mean squared distance).
     """
     df = PF.customer_value_features_of(spark, data_dir)
-    model, prepared, names = kmeans_on_prepared(df, VALUE_CATEGORIES, VALUE_NUMBERS, k)
+    model, prepared, centroids = kmeans_on_prepared(df, VALUE_CATEGORIES, VALUE_NUMBERS, k)
     out = model.transform(prepared).select("customer_id", "transaction_date",
                                            (F.col("_cluster") + 1).cast("bigint").alias("cluster_id"))
     centers = [(i, tuple(float(v) for v in c)) for i, c in enumerate(model.clusterCenters(), start=1)]
-    rows = [(i, names[j], v) for i, c in centers for j, v in enumerate(c)]
-    save_table(spark.createDataFrame(rows, "centroid_id bigint, feature string, numerical_value double"),
-               "value_clusters_centroids")
+    save_table(centroids, "value_clusters_centroids")
     pts = prepared.select(vector_to_array("features").alias("_x"))
     save_table(M.clustering_metrics(pts, F.col("_x"), centers), "value_clusters_quality")
     return out

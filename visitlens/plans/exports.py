@@ -164,8 +164,8 @@ def purchase_scorer(spark: SparkSession, data_dir: str, out_dir: str | None = No
         require_fields(spark, path, ["date", *FACT_FIELDS])
         facts = session_facts_of(spark, data_dir)
         train, _ = ML.holdout_split(FT.purchase_features(facts), F.col("session_id"))
-        prep = ML.Prepared(train, "made_purchase", PURCHASE_CATEGORIES, PURCHASE_NUMBERS)
-        fitted = ML.classifiers(prep.size, "made_purchase")["logistic_regression"].fit(prep.train)
+        prep = ML.Prepared(train, "made_purchase", PURCHASE_CATEGORIES, PURCHASE_NUMBERS, out_dir=out_dir)
+        fitted = ML.classifiers("made_purchase")["logistic_regression"].fit(prep.train)
         PipelineModel([_normalizer(facts), *prep.full(fitted).stages]).write().overwrite().save(model_path)
         spark.range(1).write.mode("overwrite").parquet(finished)
     return ML.load_model(model_path)

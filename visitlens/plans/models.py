@@ -41,11 +41,11 @@ def compare_classifiers(spark: SparkSession, df: DataFrame, key, label: str, cat
                         numeric: list[str], names: list[str], workflow: str, out_dir: str | None = None,
                         trees: int = 100) -> Comparison:
     train, test = ML.holdout_split(df, key)
-    prep = ML.Prepared(train, label, categorical, numeric)
-    estimators = ML.classifiers(prep.size, label, trees)
+    prep = ML.Prepared(train, label, categorical, numeric, out_dir=out_dir)
+    estimators = ML.classifiers(label, trees)
     fitted = ML.fit_all(prep, {n: estimators[n] for n in names if n != "neural_network"})
     if "neural_network" in names:
-        fitted["neural_network"] = ML.train_mlp(train, label, categorical, numeric, prep=prep)
+        fitted["neural_network"] = ML.train_mlp(train, label, categorical, numeric)
     test = materialize(test)
     rows, scored = [], {}
     for name, model in fitted.items():
@@ -61,7 +61,7 @@ def compare_classifiers(spark: SparkSession, df: DataFrame, key, label: str, cat
 def compare_regressors(spark: SparkSession, df: DataFrame, key, label: str, categorical: list[str],
                        numeric: list[str], estimators: dict, workflow: str, out_dir: str | None = None) -> Comparison:
     train, test = ML.holdout_split(df, key)
-    prep = ML.Prepared(train, label, categorical, numeric)
+    prep = ML.Prepared(train, label, categorical, numeric, out_dir=out_dir)
     fitted = ML.fit_all(prep, estimators)
     test = materialize(test)
     rows, scored = [], {}
@@ -138,8 +138,8 @@ def _visitor_workflow(spark, df, label, numbers, workflow, out_dir) -> DataFrame
                                workflow, out_dir)
     save_table(_confusion_table(comp), f"{workflow}_confusion")
     save_table(_importance_table(spark, comp), f"{workflow}_importances")
-    weights = [("logistic_regression", *r) for r in ML.linear_weights(comp.models["logistic_regression"], comp.prep)]
-    save_table(spark.createDataFrame(weights, ML.LINEAR_WEIGHT_ROWS), f"{workflow}_weights")
+    weights = ML.linear_weights(comp.models["logistic_regression"], comp.prep)
+    save_table(weights.select(F.lit("logistic_regression").alias("model"), "*"), f"{workflow}_weights")
     return comp.metrics
 
 
