@@ -128,3 +128,21 @@ def test_parsed_exports_keep_hits_nested(spark):
     assert parsed.schema["hits"].dataType.elementType["product"] is not None
     row = parsed.where("size(hits) > 0").select(F.col("hits")[0]["hitNumber"].alias("n")).first()
     assert row["n"] == 1
+
+
+def test_quality_of_many_clusters(spark):
+    """Twelve thousand centroids, against distances worked out one by one."""
+    rng = np.random.default_rng(2)
+    places, x = rng.uniform(0, 1000, (12_000, 2)), rng.uniform(0, 1000, (300, 2))
+    points = spark.createDataFrame(x.tolist(), "u double, v double")
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(places.tolist())], "id int, u double, v double")
+    centroids = M.collect_centroids(table, "id", ["u", "v"])
+    apart = np.linalg.norm(x[:, None] - places, axis=2)
+    own, near = apart.argmin(axis=1), np.sort(apart, axis=1)[:, :2]
+    got = M.centroid_silhouette(points, ["u", "v"], centroids).first()
+    assert got["clusters"] == 12_000 and got["silhouette"] == pytest.approx((1 - near[:, 0] / near[:, 1]).mean())
+    mean = {i: near[own == i, 0].mean() for i in set(own.tolist())}
+    worst = [max((mean[i] + mean[j]) / np.linalg.norm(places[i] - places[j]) for j in mean if j != i) for i in mean]
+    got = M.clustering_metrics(points, ["u", "v"], centroids).first()
+    assert got["davies_bouldin_index"] == pytest.approx(np.mean(worst))
+    assert got["mean_squared_distance"] == pytest.approx((near[:, 0] ** 2).mean())

@@ -7,6 +7,7 @@ one or a few distributed aggregations; only the resulting figures come back.
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -21,7 +22,6 @@ CLASSIFICATION_COLUMNS = "precision double, recall double, accuracy double, f1_s
 REGRESSION_COLUMNS = ("mean_absolute_error double, mean_squared_error double, root_mean_squared_error double, "
                       "mean_squared_log_error double, median_absolute_error double, r2_score double, "
                       "explained_variance double")
-MAX_CENTROIDS = 10_000
 
 
 def _div(a, b):
@@ -140,11 +140,8 @@ def actual_vs_predicted(scored: DataFrame, label: str = "label", prediction: str
 # --- clustering quality --------------------------------------------------------------
 
 def collect_centroids(centroids: DataFrame, key: str, features: list[str]) -> list[tuple]:
-    """Bring back a centroid table, checked to be small, ordered by key."""
-    rows = centroids.orderBy(key).limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
-    return [(r[key], tuple(float(r[f]) for f in features)) for r in rows]
+    """Bring back a centroid table, ordered by key: a few numbers for each cluster, none for the points."""
+    return [(r[key], tuple(float(r[f]) for f in features)) for r in centroids.orderBy(key).collect()]
 
 
 def assign_nearest(points: DataFrame, features, centroids: list[tuple]) -> DataFrame:
@@ -153,7 +150,7 @@ def assign_nearest(points: DataFrame, features, centroids: list[tuple]) -> DataF
 
     ``features`` is a list of numeric columns or one array column.
     """
-    cents = F.array(*[F.array(*[F.lit(float(v)) for v in vec]) for _, vec in centroids])
+    cents = F.from_json(F.lit(json.dumps([[float(v) for v in vec] for _, vec in centroids])), "array<array<double>>")
     if isinstance(features, (list, tuple)):
         x = F.array(*[F.col(f).cast("double") for f in features])
     else:
@@ -193,13 +190,13 @@ def clustering_metrics(points: DataFrame, features: list[str], centroids: list[t
     used = sorted(per)
     db = None
     if len(used) >= 2:
-        vecs = {i: np.array(centroids[i - 1][1]) for i in used}
+        vecs = np.array([centroids[i - 1][1] for i in used], dtype=float)
+        spread = np.array([per[i] for i in used])
         worst = []
-        for i in used:
-            ratios = [(per[i] + per[j]) / np.linalg.norm(vecs[i] - vecs[j]) for j in used if j != i
-                      and np.linalg.norm(vecs[i] - vecs[j]) > 0]
-            if ratios:
-                worst.append(max(ratios))
+        for vec, own in zip(vecs, spread):
+            apart = np.linalg.norm(vecs - vec, axis=1)
+            if (apart > 0).any():
+                worst.append(((spread + own)[apart > 0] / apart[apart > 0]).max())
         db = float(np.mean(worst)) if worst else None
     return spark.createDataFrame([(db, None if msd is None else float(msd))], schema)
 
