@@ -1,11 +1,13 @@
 """Reports over many sessions of a visitor, against SQL and on small made-up sessions."""
 
 import os
+import re
 
 import pytest
 from table_checks import ODD, SF, assert_matches_sql, rows_of
 
 from visitlens import schema as S
+from visitlens.operators import journeys as J
 from visitlens.plans import journeys
 
 
@@ -62,6 +64,21 @@ def test_revenue_is_credited_whole(spark, save):
         ("late", None, 0.0, 0.0, 0.0), ("none", None, 0.0, 0.0, 0.0)], key=repr)
 
 
+def test_attribution_shuffles_no_hits(spark, save, monkeypatch, capsys):
+    """Too many buyers for a broadcast; one made-up session with a hit is enough to see the plan."""
+    folder, kept = save([session("a", 1, "20170101", "ads", 1_000_000, [hit("6", ["x"])])]), []
+    monkeypatch.setattr(J, "materialize", lambda df: kept.append(df) or df)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        journeys.channel_attribution(spark, folder)
+        kept[0].explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "hits#" in columns]
+
+
 def test_months_without_a_return_have_a_row(spark, save):
     folder = save([session("a", 1, "20161231"), session("a", 2, "20170228", None, 1_000_000), session("b", 3, "20161201")])
     got = [(r.months_since_first, r.cohort_visitors, r.active_visitors, r.retention_rate, r.revenue)

@@ -65,14 +65,17 @@ def channel_attribution(sessions: DataFrame) -> DataFrame:
     A purchase's touches are the visitor's sessions up to its own. Purchases aren't joined with
     touches: a session gets a share of every purchase from its own start on, which is a running sum from
     the latest session back. Running sums are taken within days and over the days' totals,
-    so that a very busy visitor's sessions are spread over tasks.
+    so that a very busy visitor's sessions are spread over tasks. Sessions are cut down to a digest and the
+    few columns needed before anything is shuffled, so hits never are.
     """
     channel = {"traffic_source": F.col("trafficSource.source"), "traffic_medium": F.col("trafficSource.medium")}
-    buyers = sessions.where("totals.transactionRevenue IS NOT NULL").select("fullVisitorId").distinct()
-    touches = materialize(distinct_rows(sessions.join(buyers, "fullVisitorId", "left_semi")).select(
-        F.col("fullVisitorId").alias("visitor"), F.col("visitStartTime").alias("start"), "visitId",
-        F.floor(F.col("visitStartTime") / DAY_SECONDS).alias("day"), *[c.alias(n) for n, c in channel.items()],
-        millionths_to_units(F.col("totals.transactionRevenue")).alias("revenue")))
+    buyers = sessions.where("totals.transactionRevenue IS NOT NULL").select(F.col("fullVisitorId").alias("visitor")).distinct()
+    visits = sessions.select(
+        F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("_row"), F.col("fullVisitorId").alias("visitor"),
+        F.col("visitStartTime").alias("start"), "visitId", F.floor(F.col("visitStartTime") / DAY_SECONDS).alias("day"),
+        *[c.alias(n) for n, c in channel.items()], millionths_to_units(F.col("totals.transactionRevenue")).alias("revenue"))
+    # Spark moves a semi join below the digest, where it would shuffle whole sessions; an inner join stays here.
+    touches = materialize(visits.distinct().drop("_row").join(buyers, "visitor"))
 
     def running(rows: DataFrame, value, name: str, order) -> DataFrame:
         """Adds the sum of ``value`` over the visitor's sessions up to each, ties included."""
