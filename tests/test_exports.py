@@ -43,6 +43,21 @@ def test_records_come_from_readable_copies(spark):
     assert rows_of(exports.merged_sessions(merged, exported)) == rows_of(merged)
 
 
+def test_only_sessions_with_copies_are_grouped(spark, capsys):
+    """Made-up sessions: a known one standing twice, one in both tables, and one that stands alone in each."""
+    row = lambda visitor, visits: (visitor, 1, visits, 1, 5, "20170101", None, None, None, None, None)
+    known = spark.createDataFrame([row("a", 1), row("a", 2), row("b", 3), row("c", 4)], S.SESSION)
+    text = lambda visitor: (visitor, 1, 1, 5, "20170101", '{"visits":1}', "{}", "{}", "{}", "[]")
+    exported = exports.exported_sessions(spark.createDataFrame([text("b"), text("d")], S.EXPORT)).localCheckpoint()
+    merged = exports.merged_sessions(known, exported)
+    assert rows_of(merged) == rows_of(exports.merged_sessions(known, exported, few=0))
+    assert [(r.fullVisitorId, r.visitorId) for r in merged.orderBy("fullVisitorId").collect()] == [("a", 2), ("b", 3), ("c", 4), ("d", None)]
+    capsys.readouterr()
+    merged.explain()
+    alone = capsys.readouterr().out.partition("Union")[2].partition("LeftAnti")
+    assert alone[1] and "Exchange" not in alone[0]
+
+
 def test_exports_are_scored_by_the_saved_model(spark, scratch, monkeypatch):
     scored = exports.score_exported_sessions(spark, SF, scratch)
     raw = spark.read.parquet(os.path.join(SF, "session_exports.parquet"))

@@ -23,6 +23,8 @@ from visitlens.sources.sinks import output_root, path_exists, save_table
 
 #: Rows that agree in these are copies of one session.
 SESSION_KEYS = ["fullVisitorId", "visitId", "visitNumber", "visitStartTime", "date"]
+#: Up to so many sessions with copies, every task gets their hashes (8 bytes each) to tell them from the rest.
+FEW_COPIED = 4_000_000
 
 
 def parse_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +79,31 @@ def exported_sessions(exports: DataFrame) -> DataFrame:
         F.count("*").alias("exported_rows"), *[F.max(c).alias(c) for c in C.EXPORT_JSON_COLUMNS])
 
 
-def merged_sessions(sessions: DataFrame, exported: DataFrame) -> DataFrame:
+def merged_sessions(sessions: DataFrame, exported: DataFrame, few: int = FEW_COPIED) -> DataFrame:
     """One row per session of either table, in the layout of ``sessions``, whose rows win.
 
     One grouping both drops copies and finds the sessions in both tables; copies are reduced
-    before the shuffle, so a session repeated many times is no burden.
+    before the shuffle, so a session repeated many times is no burden. Sessions that stand only once
+    need no grouping: if at most ``few`` have copies, just those are shuffled with their hits.
     """
     rest = [f for f in sessions.schema.fields if f.name not in SESSION_KEYS]
     new = F.struct(*[(F.col(f.name) if f.name in exported.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in rest])
     none = F.lit(None).cast(sessions.select(F.struct(*[f.name for f in rest])).schema[0].dataType)
     both = sessions.select(*SESSION_KEYS, F.struct(*[f.name for f in rest]).alias("known"), none.alias("new")).union(
         exported.select(*SESSION_KEYS, none.alias("known"), new.alias("new")))
-    one = both.groupBy(*SESSION_KEYS).agg(F.coalesce(F.max("known"), F.max("new")).alias("session"))
-    return one.select(*[F.col(c if c in SESSION_KEYS else f"session.{c}") for c in sessions.columns])
+    layout = [F.col(c if c in SESSION_KEYS else f"session.{c}") for c in sessions.columns]
+
+    def one_each(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SESSION_KEYS).agg(F.coalesce(F.max("known"), F.max("new")).alias("session")).select(*layout)
+
+    # Copies have equal hashes. A chance equality only sends a session through the grouping.
+    key = F.xxhash64(*SESSION_KEYS).alias("key")
+    copied = materialize(sessions.select(key).union(exported.select(key)).groupBy("key").count().where("count > 1").select("key"))
+    if copied.count() > few:
+        return one_each(both)
+    found = both.withColumn("key", key)
+    single = found.join(F.broadcast(copied), "key", "left_anti").select(*SESSION_KEYS, F.coalesce("known", "new").alias("session"))
+    return single.select(*layout).union(one_each(found.join(F.broadcast(copied), "key", "left_semi")))
 
 
 def merge_session_exports(spark: SparkSession, data_dir: str) -> DataFrame:
