@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -6,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from visitlens.ml import models as ML
+from visitlens.ml import neural
 from visitlens.ml.categories import CategoryTable
 from visitlens.ml.clustering import Segmentation
 from visitlens.ml.forecasting import _psi, fit_orders, fit_series, forecast_by_key, forecast_series
@@ -190,6 +192,21 @@ def test_gradient_of_the_network_agrees_with_differences():
         assert sums[1 + i] == pytest.approx(slope, abs=1e-6)
 
 
+def test_only_filled_slots_are_multiplied(monkeypatch):
+    """Three made-up rows that fill two of 1,000 slots have the sums of the whole vectors."""
+    sizes, label, weight = [1000, 4, 2], np.array([0, 1, 1], np.int32), np.array([1.0, 2.0, 0.5])
+    at = np.random.default_rng(3).normal(size=1000 * 4 + 4 + 4 * 2 + 2)
+    x, widths = np.zeros((3, 1000)), []
+    x[0, 7], x[1, 990], x[2, 7], x[2, 990] = 1.5, -1.0, 2.0, 0.5
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(label), pa.array(weight), pa.array([[7], [990], [7, 990]], pa.list_(pa.int32())), pa.array([[1.5], [-1.0], [2.0, 0.5]])],
+        ["label", "weight", "slots", "values"])
+    monkeypatch.setattr(neural, "loss_sums", lambda x, *rest: widths.append(x.shape[1]) or loss_sums(x, *rest))
+    found = next(neural._sums_of_rows(at, sizes)(iter([rows])))
+    assert np.frombuffer(found["sums"][0].as_py()) == pytest.approx(loss_sums(x, label, weight, at, sizes), abs=1e-12)
+    assert widths == [2]
+
+
 def test_weighted_rows_train_like_repeated_ones(spark, scratch):
     """The loss of the fitted network, as MLlib computes its chances, is that of the repeated rows, and near the least one."""
     rng = np.random.default_rng(11)
